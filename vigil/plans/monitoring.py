@@ -140,19 +140,30 @@ def _require_reference(summary: DataFrame) -> DataFrame:
         F.when(F.col("reference_rows") == 0, missing).otherwise(F.col("reference_rows")).cast("long"))
 
 
-def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTORY_FIRST,
-                  last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS,
-                  buckets: int = 64) -> tuple[DataFrame, DataFrame]:
-    """(per-column table, summary) of the daily check at every UTC midnight in [first, last].
+def daily_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(value counts per day, row counts per day) of production rows, each id once."""
+    cur = logs.unique_ids(logs.production_rows(log)).withColumn("day", F.date_trunc("day", "timestamp"))
+    daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"])
+    rows = cur.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    return daily, rows
+
 
-    Window d holds production rows with timestamp in [d - days, d); late rows count in the
-    window of their timestamp. Current counts are taken per day once and summed into each
-    window, and reference counts per snapshot version once and joined to the days that
-    version was in Production.
+def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, daily_rows: DataFrame,
+                       first: dt.datetime = HISTORY_FIRST, last: dt.datetime = HISTORY_LAST,
+                       days: int = WINDOW_DAYS, only: DataFrame | None = None,
+                       buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """(per-column table, summary) of the daily check at every midnight in [first, last].
+
+    Window d holds rows with timestamp in [d - days, d). ``daily`` (day, column, value,
+    num, n) and ``daily_rows`` (day, n) are summed into each window they cover, and
+    reference counts per snapshot version are joined to the days that version was in
+    Production. ``only`` restricts the windows computed (a frame of ``as_of`` values).
     """
     events = read_table(spark, base_dir, "stage_events")
     day_list = spark.range(1).select(F.explode(F.sequence(
         F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("as_of"))
+    if only is not None:
+        day_list = day_list.join(only.select("as_of").distinct(), "as_of", "left_semi")
     prod = registry.stage_by_day(events, MODEL_NAME, "Production", first, last)
     windows = day_list.join(prod, "as_of", "left").select(
         "as_of", F.col("version").cast("string").alias("reference_version"))
@@ -163,18 +174,10 @@ def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
     version_of = windows.select("as_of", F.col("reference_version").alias("model_version"))
     ref_counts = ref_by_version.join(version_of, "model_version").drop("model_version")
 
-    lo = first - dt.timedelta(days=days)
-    log = log_rows(spark, base_dir).where(
-        (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(last)))
-    cur = logs.unique_ids(logs.production_rows(log)).withColumn(
-        "day", F.date_trunc("day", "timestamp"))
-    daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"])
-    daily_rows = cur.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-
     def spread(df: DataFrame) -> DataFrame:
         shifted = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"))
         shifted = shifted.withColumn("as_of", F.col("day") + F.make_dt_interval(F.col("_k")))
-        return shifted.where((F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
+        return shifted.join(windows.select("as_of"), "as_of", "left_semi")
 
     cur_counts = (spread(daily).groupBy("as_of", "column", "value", "num")
                   .agg(F.sum("n").alias("n")))
@@ -188,6 +191,21 @@ def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
     return table, _require_reference(summary).select(*SUMMARY_COLUMNS)
 
 
+def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTORY_FIRST,
+                  last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS,
+                  buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """(per-column table, summary) of the daily check at every UTC midnight in [first, last].
+
+    Current counts are taken per day once (one pass over the log) and summed into each
+    window; late rows count in the window of their timestamp.
+    """
+    lo = first - dt.timedelta(days=days)
+    log = log_rows(spark, base_dir).where(
+        (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(last)))
+    daily, rows = daily_counts(log)
+    return windows_from_daily(spark, base_dir, daily, rows, first, last, days, buckets=buckets)
+
+
 def drift_history(spark: SparkSession, base_dir: str, first: dt.datetime = HISTORY_FIRST,
                   last: dt.datetime = HISTORY_LAST) -> DataFrame:
     """The daily drift check backfilled for every midnight of the traffic span."""
