@@ -43,7 +43,11 @@ def splits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def trained_model(spark: SparkSession, base_dir: str) -> modeling.ModelBundle:
-    """The classifier fitted on the train split, loaded if this input was fitted before."""
+    """The classifier fitted on the train split, loaded if this input was fitted before.
+
+    The fit is seeded, so refitting the same input with the same parameters gives the
+    same model; the saved copy only saves the time.
+    """
     path = _model_dir(spark, base_dir)
     if os.path.exists(os.path.join(path, "_COMPLETE")):
         return modeling.ModelBundle.load(spark, path)
@@ -63,7 +67,7 @@ def run_train_income_model(spark: SparkSession, base_dir: str, out_dir: str) ->
     per boosting round.
     """
     train, test = splits(spark, base_dir)
-    bundle = modeling.fit(train)
+    bundle = trained_model(spark, base_dir)
     version_row = next_version(spark, base_dir).first()
     version = int(version_row["version"])
     run_id = uuid.uuid4().hex
