@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.stats import chi2_p_value, ks_p_value, normal_two_sided_p
+from vigil.functions.stats import chi2_p_value, ks_p_value, normal_two_sided_p, p_value
 from vigil.operators.running import running_totals
 
 WASSERSTEIN, JENSEN_SHANNON, KS, CHI_SQUARE, Z_TEST = (
@@ -190,39 +190,90 @@ def column_grid(groups: DataFrame, columns: Sequence[str], group_cols: Sequence[
         *group_cols, F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
 
 
+def column_statistics(ct: DataFrame, numeric: Sequence[str], group_cols: Sequence[str] = (),
+                      buckets: int = 64) -> DataFrame:
+    """Every test's raw statistic per (group..., column), from three passes over the count table.
+
+    Pass 1 totals each column (sizes, distinct count, reference mean, first value, unseen
+    values); pass 2 sums per-value terms against those totals (Jensen-Shannon, chi-square,
+    reference spread); pass 3 builds CDFs of numeric columns with ``running_totals``
+    (Wasserstein, KS). Columns: n_ref, n_cur, k, js, chi_stat, unseen, wasserstein, ks_stat, z.
+    """
+    g = list(group_cols)
+    keys = [*g, "column"]
+    is_num = F.col("column").isin(list(numeric))
+    pair = F.struct("n_ref", "n_cur")
+    totals = ct.groupBy(*keys).agg(
+        F.sum("n_ref").alias("N"), F.sum("n_cur").alias("M"), F.count(F.lit(1)).alias("k"),
+        (F.sum(F.col("n_ref") * F.col("num")) / F.sum("n_ref")).alias("ref_mean"),
+        F.when(F.first(is_num), F.min_by(pair, F.col("num"))).otherwise(F.min_by(pair, F.col("value"))).alias("f"),
+        F.max((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("unseen"))
+    usable = (F.col("N") > 0) & (F.col("M") > 0)
+    t = ct.join(totals.select(*keys, "N", "M", "ref_mean"), keys)
+    p = F.col("n_ref") / F.col("N")
+    q = F.col("n_cur") / F.col("M")
+    a = (p + q) / 2
+    js_term = (F.when(F.col("n_ref") > 0, p * F.ln(p / a)).otherwise(0.0)
+               + F.when(F.col("n_cur") > 0, q * F.ln(q / a)).otherwise(0.0))
+    expected = p * F.col("M")
+    chi_term = F.when(F.col("n_ref") > 0, (F.col("n_cur") - expected) ** 2 / expected).otherwise(0.0)
+    terms = t.groupBy(*keys).agg(
+        F.sum(F.when(usable, js_term)).alias("_js"), F.sum(F.when(usable, chi_term)).alias("chi_stat"),
+        F.sum(F.col("n_ref") * (F.col("num") - F.col("ref_mean")) ** 2).alias("_ss"))
+    cum = running_totals(ct.where(is_num), keys, "num", {"_cr": F.col("n_ref"), "_cc": F.col("n_cur")},
+                         next_value="_next", buckets=buckets)
+    cum = cum.join(totals.select(*keys, "N", "M"), keys).where(usable)
+    gap = F.abs(F.col("_cr") / F.col("N") - F.col("_cc") / F.col("M"))
+    cdf = cum.groupBy(*keys).agg(
+        F.sum(F.coalesce(gap * (F.col("_next") - F.col("num")), F.lit(0.0))).alias("_w"),
+        F.max(gap).alias("ks_stat"))
+    stats = totals.join(terms, keys).join(cdf, keys, "left")
+    z = two_proportion_z(F.col("f.n_ref").cast("double"), F.col("N").cast("double"),
+                         F.col("f.n_cur").cast("double"), F.col("M").cast("double"))
+    std = F.sqrt(F.col("_ss") / F.col("N"))
+    return stats.select(
+        *keys, F.col("N").alias("n_ref"), F.col("M").alias("n_cur"), "k",
+        F.when(usable, F.sqrt(F.greatest(F.col("_js") / 2, F.lit(0.0)))).alias("js"),
+        F.when(usable, F.col("chi_stat")).alias("chi_stat"), "unseen",
+        F.when(usable, F.col("_w") / F.greatest(std, F.lit(0.001))).alias("wasserstein"),
+        F.when(usable, F.col("ks_stat")).alias("ks_stat"), F.when(usable, z).alias("z"))
+
+
 def drift_table(ct: DataFrame, columns: Sequence[str], numeric: Sequence[str],
                 groups: DataFrame | None = None, group_cols: Sequence[str] = (),
                 large_reference: int = LARGE_REFERENCE, buckets: int = 64) -> DataFrame:
     """One row per (group..., column): column_type, test, score, threshold, drifted.
 
-    The score is the distance (Wasserstein, Jensen-Shannon) or the p-value (KS,
-    chi-square, z-test) of the test ``select_tests`` picks. A column with no value on
-    one side gets a null score and verdict. ``groups`` lists the groups to report
-    (default: those in the count table).
+    The test follows the column's type, the reference size and the distinct count; the
+    score is the distance (Wasserstein, Jensen-Shannon) or the p-value (KS, chi-square,
+    z-test). A column with no value on one side gets a null score and verdict. ``groups``
+    lists the groups to report (default: those in the count table).
     """
     g = list(group_cols)
-    num_set = set(numeric)
-    tests = select_tests(ct, numeric, g, large_reference)
-    cdf = cdf_statistics(ct, numeric, g, buckets)
-    ks = ks_test(cdf, g).select(*g, "column", F.col("p_value").alias("ks_p"))
-    js = jensen_shannon(ct, g).select(*g, "column", F.col("distance").alias("js"))
-    chi = chi_square(ct, g).select(*g, "column", F.col("p_value").alias("chi_p"))
-    zt = first_value_z(ct, numeric, g).select(*g, "column", F.col("p_value").alias("z_p"))
-    w = cdf.select(*g, "column", "wasserstein")
     keys = [*g, "column"]
-    stats = (tests.join(w, keys, "left").join(js, keys, "left").join(ks, keys, "left")
-             .join(chi, keys, "left").join(zt, keys, "left"))
-    test = F.col("test")
-    score = (F.when(test == WASSERSTEIN, F.col("wasserstein")).when(test == JENSEN_SHANNON, F.col("js"))
-             .when(test == KS, F.col("ks_p")).when(test == CHI_SQUARE, F.col("chi_p"))
-             .otherwise(F.col("z_p")))
-    is_distance = test.isin(WASSERSTEIN, JENSEN_SHANNON)
+    num_set = set(numeric)
+    stats = column_statistics(ct, numeric, g, buckets)
+    is_num = F.col("column").isin(list(num_set))
+    big = F.col("n_ref") > large_reference
+    many = is_num & (F.col("k") > 5)
+    test = (F.when(big & many, WASSERSTEIN).when(big, JENSEN_SHANNON).when(many, KS)
+            .when(F.col("k") > 2, CHI_SQUARE).otherwise(Z_TEST))
+    stats = stats.withColumn("test", test)
+    statistic = (F.when(F.col("test") == KS, F.col("ks_stat")).when(F.col("test") == CHI_SQUARE, F.col("chi_stat"))
+                 .when(F.col("test") == Z_TEST, F.col("z")))
+    pv = p_value(F.col("test"), statistic, F.col("n_ref").cast("double"), F.col("n_cur").cast("double"),
+                 (F.col("k") - 1).cast("double"))
+    score = (F.when(F.col("test") == WASSERSTEIN, F.col("wasserstein"))
+             .when(F.col("test") == JENSEN_SHANNON, F.col("js"))
+             .when((F.col("test") == CHI_SQUARE) & F.col("unseen") & F.col("chi_stat").isNotNull(), F.lit(0.0))
+             .otherwise(pv))
+    is_distance = F.col("test").isin(WASSERSTEIN, JENSEN_SHANNON)
     threshold = F.when(is_distance, F.lit(DISTANCE_THRESHOLD)).otherwise(F.lit(P_VALUE_THRESHOLD))
+    scored = stats.select(*keys, "test", score.alias("score"), threshold.alias("threshold"))
     drifted = (F.when(F.col("score").isNull(), F.lit(None).cast("boolean"))
-               .when(is_distance, F.col("score") >= F.col("threshold"))
-               .when(test == KS, F.col("score") <= F.col("threshold"))
+               .when(F.col("test").isin(WASSERSTEIN, JENSEN_SHANNON), F.col("score") >= F.col("threshold"))
+               .when(F.col("test") == KS, F.col("score") <= F.col("threshold"))
                .otherwise(F.col("score") < F.col("threshold")))
-    scored = stats.select(*keys, "test", score.alias("score"), threshold.alias("threshold"))
     scored = scored.withColumn("drifted", drifted)
     base = column_grid(groups if groups is not None else ct, columns, g) if g else \
         ct.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
