@@ -31,19 +31,36 @@ P_VALUE_THRESHOLD = 0.05
 LARGE_REFERENCE = 1000
 
 
+def log_bin(c: Column, width: float = 0.01, exact_below: float = 100.0) -> Column:
+    """Summarise a number: exact below ``exact_below`` in magnitude, else the centre of its
+    log-scale bin of relative width ``width`` (about 1%), so a column has a bounded number of
+    distinct summaries whatever its range."""
+    mag = F.abs(c.cast("double"))
+    centre = F.signum(c) * F.exp(F.round(F.ln(mag) / width) * width)
+    return F.when(mag < exact_below, c.cast("double")).otherwise(centre)
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], numeric: Sequence[str],
-                 group_cols: Sequence[str] = (), count: Column | None = None) -> DataFrame:
+                 group_cols: Sequence[str] = (), count: Column | None = None,
+                 summarize: bool = False) -> DataFrame:
     """(group..., column, value, num, n): count of each non-null value of each column.
 
     ``value`` is the value as text (integers in plain decimal); ``num`` its numeric value for
     numeric columns. NaN and infinities are dropped like nulls. ``count`` weights rows
-    (default 1), which lets pre-aggregated inputs be recounted.
+    (default 1), which lets pre-aggregated inputs be recounted. With ``summarize`` numeric
+    values are replaced by their ``log_bin`` so the table stays small for any range.
     """
     num_set = set(numeric)
     weight = F.lit(1).cast("long") if count is None else count.cast("long")
-    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                      (F.col(c).cast("double") if c in num_set else F.lit(None).cast("double"))
-                      .alias("num")) for c in columns]
+
+    def cell(c: str) -> Column:
+        if c in num_set and summarize:
+            b = log_bin(F.col(c))
+            return F.struct(F.lit(c).alias("column"), b.cast("string").alias("value"), b.alias("num"))
+        num = F.col(c).cast("double") if c in num_set else F.lit(None).cast("double")
+        return F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), num.alias("num"))
+
+    cells = [cell(c) for c in columns]
     exploded = df.select(*group_cols, weight.alias("_w"), F.inline(F.array(*cells)))
     finite = F.col("num").isNull() | (~F.isnan("num") & (F.abs("num") != F.lit(float("inf"))))
     return (exploded.where(F.col("value").isNotNull() & finite)

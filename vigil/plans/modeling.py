@@ -138,3 +138,63 @@ def log_loss_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     bundle = trained_model(spark, base_dir)
     _, test = splits(spark, base_dir)
     return spark.createDataFrame(modeling.log_loss_by_round(bundle, test), "round int, log_loss double")
+
+
+def run_retrain_on_drift(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime | None = None,
+                         margin: float = 0.005) -> DataFrame:
+    """Close the loop: drift check, and on drift retrain, evaluate against Production, promote.
+
+    The daily check runs first (with its reports and alert). Only when it detects drift is
+    the classifier refitted on the census extract and registered as the next Staging
+    version; its test-split AUC is compared with the Production version's hold-out AUC,
+    and a gain of at least ``margin`` archives Production and promotes the new version, with
+    both events sharing one time. Registry events go to ``out_dir/stage_events``.
+    """
+    from vigil.plans.common import AS_OF
+    from vigil.plans.models import holdout_rows
+    from vigil.plans.monitoring import run_daily_drift_check
+    from vigil.operators import registry
+
+    as_of = as_of or AS_OF
+    check = run_daily_drift_check(spark, base_dir, os.path.join(out_dir, "drift"), as_of).first()
+    events = read_table(spark, base_dir, "stage_events")
+    current = registry.current_stages(events)
+    prod = registry.version_in_stage(current, MODEL_NAME, "Production").first()
+    prod_version = None if prod is None else int(prod["version"])
+    result = {"as_of": as_of, "drift_score": check["drift_score"], "drift_detected": check["drift_detected"],
+              "retrained": False, "candidate_version": None, "candidate_auc": None,
+              "production_version": None if prod_version is None else str(prod_version),
+              "production_auc": None, "improvement": None, "promoted": False}
+    if prod_version is not None:
+        scored = holdout_rows(spark, base_dir).where(
+            (F.col("model_name") == MODEL_NAME) & (F.col("model_version") == prod_version))
+        auc_row = evaluation.roc_auc(scored, []).first()
+        result["production_auc"] = None if auc_row is None else auc_row["auc"]
+    if check["drift_detected"]:
+        trained = run_train_income_model(spark, base_dir, os.path.join(out_dir, "train")).first()
+        result.update(retrained=True, candidate_version=str(trained["version"]), candidate_auc=trained["test_auc"])
+        baseline = result["production_auc"] if result["production_auc"] is not None else 0.0
+        gain = trained["test_auc"] - baseline if trained["test_auc"] is not None else None
+        result["improvement"] = gain
+        result["promoted"] = bool(gain is not None and gain >= margin)
+        if result["promoted"]:
+            stamp = dt.datetime.now(dt.timezone.utc)
+            next_id = spark.read.parquet(os.path.join(out_dir, "train", "stage_events")).agg(F.max("event_id")).first()[0]
+            rows = []
+            if prod_version is not None:
+                rows.append((next_id + 1, MODEL_NAME, prod_version, "Archived", prod["run_id"], stamp))
+            rows.append((next_id + 2, MODEL_NAME, int(trained["version"]), "Production", trained["run_id"], stamp))
+            spark.createDataFrame(rows, "event_id long, model_name string, version int, stage string, run_id string, "
+                                        "event_time timestamp").write.mode("append").parquet(
+                os.path.join(out_dir, "train", "stage_events"))
+    schema = ("as_of timestamp, drift_score double, drift_detected boolean, retrained boolean, "
+              "candidate_version string, candidate_auc double, production_version string, production_auc double, "
+              "improvement double, promoted boolean")
+    return spark.createDataFrame([tuple(result[k] for k in (
+        "as_of", "drift_score", "drift_detected", "retrained", "candidate_version", "candidate_auc",
+        "production_version", "production_auc", "improvement", "promoted"))], schema)
+
+
+def retrain_on_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the daily drift check fires: retrain, evaluate against Production, promote if better."""
+    return run_retrain_on_drift(spark, base_dir, new_workspace(spark, "retrain"))

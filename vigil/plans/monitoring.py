@@ -140,10 +140,10 @@ def _require_reference(summary: DataFrame) -> DataFrame:
         F.when(F.col("reference_rows") == 0, missing).otherwise(F.col("reference_rows")).cast("long"))
 
 
-def daily_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def daily_counts(log: DataFrame, summarize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(value counts per day, row counts per day) of production rows, each id once."""
     cur = logs.unique_ids(logs.production_rows(log)).withColumn("day", F.date_trunc("day", "timestamp"))
-    daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"])
+    daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"], summarize=summarize)
     rows = cur.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     return daily, rows
 
@@ -151,13 +151,14 @@ def daily_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, daily_rows: DataFrame,
                        first: dt.datetime = HISTORY_FIRST, last: dt.datetime = HISTORY_LAST,
                        days: int = WINDOW_DAYS, only: DataFrame | None = None,
-                       buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+                       buckets: int = 64, summarize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(per-column table, summary) of the daily check at every midnight in [first, last].
 
     Window d holds rows with timestamp in [d - days, d). ``daily`` (day, column, value,
     num, n) and ``daily_rows`` (day, n) are summed into each window they cover, and
     reference counts per snapshot version are joined to the days that version was in
-    Production. ``only`` restricts the windows computed (a frame of ``as_of`` values).
+    Production. ``only`` restricts the windows computed (a frame of ``as_of`` values);
+    ``summarize`` bins numeric reference values as the daily counts were binned.
     """
     events = read_table(spark, base_dir, "stage_events")
     day_list = spark.range(1).select(F.explode(F.sequence(
@@ -169,7 +170,7 @@ def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, dai
         "as_of", F.col("version").cast("string").alias("reference_version"))
 
     snap = read_table(spark, base_dir, "reference_snapshot")
-    ref_by_version = drift.value_counts(snap, COLUMNS, NUMERIC, ["model_version"])
+    ref_by_version = drift.value_counts(snap, COLUMNS, NUMERIC, ["model_version"], summarize=summarize)
     ref_rows = snap.groupBy("model_version").agg(F.count(F.lit(1)).alias("reference_rows"))
     version_of = windows.select("as_of", F.col("reference_version").alias("model_version"))
     ref_counts = ref_by_version.join(version_of, "model_version").drop("model_version")

@@ -28,7 +28,7 @@ ROWS = "__rows__"
 COUNT_KEYS = ["day", "column", "value", "num"]
 
 
-def daily_value_counts(log: DataFrame) -> DataFrame:
+def daily_value_counts(log: DataFrame, summarize: bool = False) -> DataFrame:
     """Streaming counts per (day, column, value) of production rows, each id once.
 
     Row counts per day ride along as the pseudo-column ``__rows__``, so one stateful
@@ -36,15 +36,12 @@ def daily_value_counts(log: DataFrame) -> DataFrame:
     """
     rows = logs.production_rows(log).dropDuplicates(["id"]).withColumn("day", F.date_trunc("day", "timestamp"))
     rows = rows.withColumn(ROWS, F.lit("*"))
-    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                      (F.col(c).cast("double") if c in NUMERIC else F.lit(None).cast("double")).alias("num"))
-             for c in (*COLUMNS, ROWS)]
-    exploded = rows.select("day", F.inline(F.array(*cells))).where(F.col("value").isNotNull())
-    return exploded.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return drift.value_counts(rows, (*COLUMNS, ROWS), NUMERIC, ["day"], summarize=summarize)
 
 
 def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt.datetime = HISTORY_FIRST,
-                     last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS, max_files: int = 1) -> DataFrame:
+                     last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS, max_files: int = 1,
+                     summarize: bool = False) -> DataFrame:
     """Run the streaming drift check to the end of its input; return the latest summary per window."""
     counts_path = os.path.join(out_dir, "daily_counts")
     summary_path = os.path.join(out_dir, "drift_summary")
@@ -62,13 +59,14 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
         current = latest(spark, counts_path, COUNT_KEYS, ["n"])
         daily = current.where(F.col("column") != ROWS)
         daily_rows = current.where(F.col("column") == ROWS).select("day", "n")
-        table, summary = windows_from_daily(spark, base_dir, daily, daily_rows, first, last, days, only=affected)
+        table, summary = windows_from_daily(spark, base_dir, daily, daily_rows, first, last, days, only=affected,
+                                            summarize=summarize)
         summary = summary.checkpoint(eager=True)
         write_batch(summary, summary_path, batch_id)
         write_batch(table.join(summary.select("as_of"), "as_of", "left_semi"), reports, batch_id)
         sinks.append_alerts(spark, alert_rows(summary, reports), alerts_path)
 
-    run_to_end(daily_value_counts(read_stream(spark, base_dir, "inference_log", max_files)),
+    run_to_end(daily_value_counts(read_stream(spark, base_dir, "inference_log", max_files), summarize),
                os.path.join(out_dir, "ck"), on_batch)
     values = [c for c in SUMMARY_COLUMNS if c != "as_of"]
     return latest(spark, summary_path, ["as_of"], values).select(*SUMMARY_COLUMNS)
@@ -77,3 +75,13 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
 def stream_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 7-day drift check of every day kept up to date from the inference log stream."""
     return run_stream_drift(spark, base_dir, new_workspace(spark, "stream-drift"))
+
+
+def approx_stream_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The streaming daily drift check with numeric values kept as ~1% log-scale bins.
+
+    State per window and column is bounded by the number of bins (exact below 100, then
+    about 230 bins per decade), not by the distinct values of the column. Row counts,
+    versions and categorical tests are exact; numeric scores move by the binning only.
+    """
+    return run_stream_drift(spark, base_dir, new_workspace(spark, "approx-stream-drift"), summarize=True)
