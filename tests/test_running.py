@@ -48,3 +48,12 @@ def test_rank_by_uniform_is_a_permutation(spark):
                                   F.count_distinct("r").alias("d")).collect()
     for row in per:
         assert row["lo"] == 1 and row["hi"] == row["n"] == row["d"]
+
+
+def test_balanced_global_running_sum_with_a_burst(spark):
+    # A burst: a third of the rows share one narrow stretch of keys.
+    rows = [(float(i), i) for i in range(600)] + [(300.0 + i / 1000.0, 600 + i) for i in range(300)]
+    df = spark.createDataFrame(rows, "v double, id long").repartition(4)
+    out = running_totals(df, [], "v", {"cum": F.lit(1)}, ties=["id"], buckets=16, balanced=True)
+    got = sorted((r["v"], r["id"], r["cum"]) for r in out.collect())
+    assert [c for _, _, c in got] == list(range(1, len(rows) + 1))

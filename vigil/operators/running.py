@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,16 +34,31 @@ def _bucket_expr(order: Column, buckets: int, uniform: bool) -> Column:
         F.least(F.floor(span * F.lit(buckets)), F.lit(buckets - 1))).cast("int")
 
 
+def default_buckets(spark, minimum: int = 64) -> int:
+    """Buckets for row-level inputs: four per shuffle partition, at least ``minimum``."""
+    return max(minimum, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _quantile_buckets(data: DataFrame, order_col: str, buckets: int) -> DataFrame:
+    cuts = data.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    splits = [float("-inf"), *sorted({float(c) for c in cuts if c is not None}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol=_B, handleInvalid="keep").transform(
+        data.withColumn(order_col, F.col(order_col).cast("double"))).withColumn(_B, F.col(_B).cast("int"))
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sums: dict[str, str | Column], *, ties: Sequence[str] = (),
                    next_value: str | None = None, buckets: int = 64,
-                   uniform: bool = False) -> DataFrame:
+                   uniform: bool = False, balanced: bool = False) -> DataFrame:
     """Add inclusive running sums per group, ordered by ``order_col`` then ``ties``.
 
     ``sums`` maps each output column to the expression it accumulates. ``next_value``,
     if given, names a column holding the order value of the following row in the group
-    (null on the last row). ``order_col`` must be numeric; with ``uniform`` it must lie
-    in [0, 1) and buckets are fixed intervals.
+    (null on the last row). ``order_col`` must be numeric. Buckets are equal-width over
+    each group's range by default; with ``uniform`` the key is a draw in [0, 1) and
+    buckets are fixed intervals; with ``balanced`` (no groups only) bucket edges are
+    approximate quantiles of the key, so a burst of equal-ish keys cannot pile onto one
+    task. The quantile cut points are one small list of ``buckets`` values.
     """
     groups = list(group_cols)
     data = df
@@ -52,10 +68,14 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     order = F.col(order_col)
     staged = {f"_rt_v_{name}": expr for name, expr in sums.items()}
     data = data.withColumns({k: (F.col(v) if isinstance(v, str) else v) for k, v in staged.items()})
-    if not uniform:
+    if balanced and not group_cols:
+        data = _quantile_buckets(data, order_col, buckets)
+        uniform = True
+    elif not uniform:
         bounds = data.groupBy(*groups).agg(F.min(order).alias(_LO), F.max(order).alias(_HI))
         data = data.join(bounds, groups)
-    data = data.withColumn(_B, _bucket_expr(order, buckets, uniform))
+    if _B not in data.columns:
+        data = data.withColumn(_B, _bucket_expr(order, buckets, uniform))
 
     totals = data.groupBy(*groups, _B).agg(
         *[F.sum(k).alias(k) for k in staged], F.min(order).alias(_BMIN))
@@ -82,8 +102,12 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def rank_by_uniform(df: DataFrame, group_cols: Sequence[str], u_col: str,
-                    ties: Sequence[str], rank_col: str = "rank", buckets: int = 256) -> DataFrame:
-    """Row number (from 1) within each group ordered by a uniform draw, then ``ties``."""
+                    ties: Sequence[str], rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Row number (from 1) within each group ordered by a uniform draw, then ``ties``.
+
+    Draws are uniform, so fixed-width buckets hold equal shares of each group's rows.
+    """
+    buckets = buckets or default_buckets(df.sparkSession)
     return running_totals(df, group_cols, u_col, {rank_col: F.lit(1)}, ties=ties,
                           buckets=buckets, uniform=True).withColumn(
         rank_col, F.col(rank_col).cast("long"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.logs import is_shadow
-from vigil.operators.running import running_totals
+from vigil.operators.running import default_buckets, running_totals
 from vigil.spec import SHADOW_PREFIX
 
 
@@ -44,13 +44,17 @@ def divergence(pairs: DataFrame, group_cols=()) -> DataFrame:
     return agg.select(*group_cols, "total_requests", "divergent", rate.alias("divergence_rate"))
 
 
-def running_divergence(pairs: DataFrame, buckets: int = 64) -> DataFrame:
-    """Cumulative divergence as of each pair, ordered by the production row's time, then id."""
+def running_divergence(pairs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Cumulative divergence as of each pair, ordered by the production row's time, then id.
+
+    Time buckets are quantiles of the pair times, so bursts of traffic spread evenly.
+    """
     ordered = pairs.withColumn("_t", F.unix_micros("ts"))
     cum = running_totals(ordered, [], "_t",
                          {"total_requests": F.lit(1),
                           "divergent": (F.col("prod_pred") != F.col("shadow_pred")).cast("long")},
-                         ties=["prod_id"], buckets=buckets)
+                         ties=["prod_id"], buckets=buckets or default_buckets(pairs.sparkSession),
+                         balanced=True)
     return cum.select("request_id", "ts", F.col("total_requests").cast("long"),
                       F.col("divergent").cast("long"),
                       (F.col("divergent") / F.col("total_requests")).alias("divergence_rate"))

@@ -127,7 +127,7 @@ def grouped_drift(ref_counts: DataFrame, cur_counts: DataFrame, groups: DataFram
     descriptive columns, which are kept in the summary).
     """
     ct = materialize(drift.count_table(ref_counts, cur_counts, group_cols))
-    table = drift.drift_table(ct, COLUMNS, NUMERIC, groups, group_cols, buckets=buckets)
+    table = materialize(drift.drift_table(ct, COLUMNS, NUMERIC, groups, group_cols, buckets=buckets))
     summary = groups.join(drift.drift_summary(table, group_cols), group_cols, "left")
     return table, summary
 
@@ -243,8 +243,8 @@ def run_daily_drift_check(spark: SparkSession, base_dir: str, out_dir: str,
     """
     table, summary = _single_window(spark, base_dir, as_of, days)
     sinks.write_daily(table, os.path.join(out_dir, "drift_columns"), "as_of")
-    sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")
-    written = sinks.read_daily(spark, os.path.join(out_dir, "drift_summary")).where(
+    schema = sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")
+    written = sinks.read_daily(spark, os.path.join(out_dir, "drift_summary"), schema).where(
         F.col("as_of") == F.lit(as_of)).select(*SUMMARY_COLUMNS)
     sinks.append_alerts(spark, alert_rows(written, os.path.join(out_dir, "drift_columns")),
                         os.path.join(out_dir, "alerts"))
@@ -293,8 +293,8 @@ def run_drift_alerts(spark: SparkSession, base_dir: str, out_dir: str,
     table, summary = drift_windows(spark, base_dir, first, last)
     reports = os.path.join(out_dir, "drift_columns")
     sinks.write_daily(table, reports, "as_of")
-    sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")
-    written = sinks.read_daily(spark, os.path.join(out_dir, "drift_summary")).select(*SUMMARY_COLUMNS)
+    schema = sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")
+    written = sinks.read_daily(spark, os.path.join(out_dir, "drift_summary"), schema).select(*SUMMARY_COLUMNS)
     alerts_dir = os.path.join(out_dir, "alerts")
     sinks.append_alerts(spark, alert_rows(written, reports), alerts_dir)
     return sinks.read_alerts(spark, alerts_dir).where(

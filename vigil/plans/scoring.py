@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import modeling, registry, requests
-from vigil.operators.running import running_totals
+from vigil.operators.running import default_buckets, running_totals
 from vigil.plans.modeling import trained_model
 from vigil.sources.tables import read_table
 from vigil.sources.workspace import new_workspace
@@ -78,7 +78,7 @@ def append_to_log(scored: DataFrame, log_path: str) -> None:
         fresh = scored.join(stored.select("request_id"), "request_id", "left_anti")
         start = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(-1)) + 1
     numbered = running_totals(fresh.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
-                              ties=["request_id"])
+                              ties=["request_id"], buckets=default_buckets(spark), balanced=True)
     (numbered.withColumn("id", (start + F.col("_n") - 1).cast("long")).drop("_t", "_n")
      .withColumn("event_date", F.to_date("timestamp"))
      .write.mode("append").partitionBy("event_date").parquet(log_path))

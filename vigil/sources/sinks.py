@@ -20,26 +20,21 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def write_daily(df: DataFrame, path: str, time_col: str, fmt: str = "json") -> None:
-    """Write ``df`` partitioned by the UTC date of ``time_col``, replacing only those dates."""
+def write_daily(df: DataFrame, path: str, time_col: str, fmt: str = "json") -> T.StructType:
+    """Write ``df`` partitioned by the UTC date of ``time_col``, replacing only those dates.
+
+    Returns the schema written, for reading the report back with its types.
+    """
     (df.withColumn("report_date", F.to_date(time_col)).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").format(fmt).save(path))
-    _SCHEMAS[path] = df.schema
-
-
-_SCHEMAS: dict[str, T.StructType] = {}
+    return df.schema
 
 
-def read_daily(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               fmt: str = "json") -> DataFrame:
+def read_daily(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
     """Read a dated report back with the schema it was written with."""
-    schema = schema or _SCHEMAS.get(path)
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(T.StructType(
-            list(schema.fields) + [T.StructField("report_date", T.DateType())]))
-    return reader.load(path)
+    full = T.StructType(list(schema.fields) + [T.StructField("report_date", T.DateType())])
+    return spark.read.format(fmt).schema(full).load(path)
 
 
 def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import requests
-from vigil.operators.running import running_totals
+from vigil.operators.running import default_buckets, running_totals
 from vigil.plans.modeling import trained_model
 from vigil.plans.scoring import LOG_COLUMNS, score_requests, stage_version
 from vigil.sources.workspace import new_workspace
@@ -47,7 +47,7 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
             accepted = accepted.join(seen, "request_id", "left_anti")
         scored = score_requests(bundle, accepted, version)
         numbered = running_totals(scored.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
-                                  ties=["request_id"])
+                                  ties=["request_id"], buckets=default_buckets(spark), balanced=True)
         out = (numbered.withColumn("id", (F.lit(batch_id).cast("long") * (1 << 32) + F.col("_n")).cast("long"))
                .drop("_t", "_n").withColumn("event_date", F.to_date("timestamp")))
         write_batch(out, log_path, batch_id, partitions=["event_date"])
