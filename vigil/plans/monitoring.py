@@ -120,14 +120,19 @@ def drift_z_test(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF)
 
 
 def grouped_drift(ref_counts: DataFrame, cur_counts: DataFrame, groups: DataFrame,
-                  group_cols: list[str], buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+                  group_cols: list[str], buckets: int = 64,
+                  keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per-column drift table and per-group summary for every group listed in ``groups``.
 
     ``groups`` carries the group keys plus reference_rows and current_rows (and any other
-    descriptive columns, which are kept in the summary).
+    descriptive columns, which are kept in the summary). The count table is materialised
+    once because every test reads it; with ``keep_table`` the per-column table is too,
+    for jobs that both write it and summarise it.
     """
     ct = materialize(drift.count_table(ref_counts, cur_counts, group_cols))
-    table = materialize(drift.drift_table(ct, COLUMNS, NUMERIC, groups, group_cols, buckets=buckets))
+    table = drift.drift_table(ct, COLUMNS, NUMERIC, groups, group_cols, buckets=buckets)
+    if keep_table:
+        table = materialize(table)
     summary = groups.join(drift.drift_summary(table, group_cols), group_cols, "left")
     return table, summary
 
@@ -151,7 +156,8 @@ def daily_counts(log: DataFrame, summarize: bool = False) -> tuple[DataFrame, Da
 def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, daily_rows: DataFrame,
                        first: dt.datetime = HISTORY_FIRST, last: dt.datetime = HISTORY_LAST,
                        days: int = WINDOW_DAYS, only: DataFrame | None = None,
-                       buckets: int = 64, summarize: bool = False) -> tuple[DataFrame, DataFrame]:
+                       buckets: int = 64, summarize: bool = False,
+                       keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
     """(per-column table, summary) of the daily check at every midnight in [first, last].
 
     Window d holds rows with timestamp in [d - days, d). ``daily`` (day, column, value,
@@ -188,13 +194,13 @@ def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, dai
               .select("as_of", "reference_version",
                       F.coalesce("reference_rows", F.lit(0)).cast("long").alias("reference_rows"),
                       F.coalesce("current_rows", F.lit(0)).cast("long").alias("current_rows")))
-    table, summary = grouped_drift(ref_counts, cur_counts, groups, ["as_of"], buckets)
+    table, summary = grouped_drift(ref_counts, cur_counts, groups, ["as_of"], buckets, keep_table)
     return table, _require_reference(summary).select(*SUMMARY_COLUMNS)
 
 
 def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTORY_FIRST,
                   last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS,
-                  buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+                  buckets: int = 64, keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
     """(per-column table, summary) of the daily check at every UTC midnight in [first, last].
 
     Current counts are taken per day once (one pass over the log) and summed into each
@@ -204,7 +210,8 @@ def drift_windows(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
     log = log_rows(spark, base_dir).where(
         (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(last)))
     daily, rows = daily_counts(log)
-    return windows_from_daily(spark, base_dir, daily, rows, first, last, days, buckets=buckets)
+    return windows_from_daily(spark, base_dir, daily, rows, first, last, days, buckets=buckets,
+                              keep_table=keep_table)
 
 
 def drift_history(spark: SparkSession, base_dir: str, first: dt.datetime = HISTORY_FIRST,
@@ -214,7 +221,7 @@ def drift_history(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
 
 
 def _single_window(spark: SparkSession, base_dir: str, as_of: dt.datetime,
-                   days: int) -> tuple[DataFrame, DataFrame]:
+                   days: int, keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
     ref = production_snapshot(spark, base_dir, as_of).withColumn("as_of", F.lit(as_of))
     cur = recent_production(spark, base_dir, as_of, days).withColumn("as_of", F.lit(as_of))
     version = production_version(spark, base_dir, as_of).select(
@@ -228,7 +235,7 @@ def _single_window(spark: SparkSession, base_dir: str, as_of: dt.datetime,
                       F.coalesce("current_rows", F.lit(0)).cast("long").alias("current_rows")))
     table, summary = grouped_drift(drift.value_counts(ref, COLUMNS, NUMERIC, ["as_of"]),
                                    drift.value_counts(cur, COLUMNS, NUMERIC, ["as_of"]),
-                                   groups, ["as_of"])
+                                   groups, ["as_of"], keep_table=keep_table)
     return table, _require_reference(summary).select(*SUMMARY_COLUMNS)
 
 
@@ -241,7 +248,7 @@ def run_daily_drift_check(spark: SparkSession, base_dir: str, out_dir: str,
     partition; a detected drift appends one alert to ``out_dir/alerts`` unless that day
     already has it.
     """
-    table, summary = _single_window(spark, base_dir, as_of, days)
+    table, summary = _single_window(spark, base_dir, as_of, days, keep_table=True)
     sinks.write_daily(table, os.path.join(out_dir, "drift_columns"), "as_of")
     schema = sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")
     written = sinks.read_daily(spark, os.path.join(out_dir, "drift_summary"), schema).where(
@@ -290,7 +297,7 @@ def alert_rows(summary: DataFrame, reports_dir: str) -> DataFrame:
 def run_drift_alerts(spark: SparkSession, base_dir: str, out_dir: str,
                      first: dt.datetime = HISTORY_FIRST, last: dt.datetime = HISTORY_LAST) -> DataFrame:
     """Backfill daily reports, append one alert per detected day, and return the new alerts."""
-    table, summary = drift_windows(spark, base_dir, first, last)
+    table, summary = drift_windows(spark, base_dir, first, last, keep_table=True)
     reports = os.path.join(out_dir, "drift_columns")
     sinks.write_daily(table, reports, "as_of")
     schema = sinks.write_daily(summary, os.path.join(out_dir, "drift_summary"), "as_of")

@@ -60,7 +60,7 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
         daily = current.where(F.col("column") != ROWS)
         daily_rows = current.where(F.col("column") == ROWS).select("day", "n")
         table, summary = windows_from_daily(spark, base_dir, daily, daily_rows, first, last, days, only=affected,
-                                            summarize=summarize)
+                                            summarize=summarize, keep_table=True)
         summary = summary.checkpoint(eager=True)
         write_batch(summary, summary_path, batch_id)
         write_batch(table.join(summary.select("as_of"), "as_of", "left_semi"), reports, batch_id)
