@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import features
+from vigil.sources.workspace import materialize
 from vigil.spec import CENSUS, FeatureSpec
 
 # Boosting parameters of the classifier: rounds, depth, learning rate, row and feature shares, seed.
@@ -55,10 +56,12 @@ def design_matrix(rows: DataFrame, codes: DataFrame, spec: FeatureSpec = CENSUS,
 
 def fit(train: DataFrame, spec: FeatureSpec = CENSUS, params: dict | None = None) -> ModelBundle:
     """Fit codes on the train rows, then the boosted trees on the coded design matrix."""
-    codes = features.fit_category_codes(features.conform(train, spec), spec.categorical)
-    codes = codes.checkpoint(eager=True)
+    codes = materialize(features.fit_category_codes(features.conform(train, spec), spec.categorical))
     matrix = design_matrix(train, codes, spec, keep=(spec.label,))
-    gbt = GBTClassifier(featuresCol=VECTOR, labelCol=spec.label, **(params or GBT_PARAMS))
+    # Node ids are cached and the boosting state is checkpointed every 10 rounds, so 200
+    # rounds do not build one ever-growing lineage; neither changes the fitted model.
+    gbt = GBTClassifier(featuresCol=VECTOR, labelCol=spec.label, cacheNodeIds=True, checkpointInterval=10,
+                        **(params or GBT_PARAMS))
     return ModelBundle(gbt.fit(matrix), codes, spec)
 
 

@@ -13,27 +13,29 @@ import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import evaluation, modeling
 from vigil.plans.training import (ROW_KEY, SNAPSHOT_ROWS, next_version, reference_sample,
                                   split_census)
-from vigil.sources.tables import read_table, table_path
+from vigil.sources.tables import read_table
 from vigil.sources.workspace import checkpoint_root, new_workspace
 from vigil.spec import CENSUS, MODEL_NAME
 
 
-def _fingerprint(base_dir: str, params: dict) -> str:
-    path = table_path(base_dir, "census_raw")
-    stat = os.stat(path) if os.path.exists(path) else None
-    token = json.dumps([os.path.abspath(path), stat.st_size if stat else None,
-                        stat.st_mtime if stat else None, params], sort_keys=True, default=str)
+def _fingerprint(spark: SparkSession, base_dir: str, params: dict) -> str:
+    """A key of the census input files (path, size, modification time) and the parameters."""
+    files = (read_table(spark, base_dir, "census_raw")
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().collect())
+    token = json.dumps([sorted(tuple(str(v) for v in f) for f in files), params], sort_keys=True, default=str)
     return hashlib.sha1(token.encode()).hexdigest()[:16]
 
 
 def _model_dir(spark: SparkSession, base_dir: str) -> str:
-    return os.path.join(checkpoint_root(spark), "vigil", "models", _fingerprint(base_dir, modeling.GBT_PARAMS))
+    return os.path.join(checkpoint_root(spark), "vigil", "models", _fingerprint(spark, base_dir, modeling.GBT_PARAMS))
 
 
 def splits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,20 +44,29 @@ def splits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
+def _saved(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model bundle is stored at ``path`` (any Hadoop file system)."""
+    try:
+        return spark.read.parquet(os.path.join(path, "complete")).count() > 0
+    except AnalysisException:
+        return False
+
+
 def trained_model(spark: SparkSession, base_dir: str) -> modeling.ModelBundle:
     """The classifier fitted on the train split, loaded if this input was fitted before.
 
     The fit is seeded, so refitting the same input with the same parameters gives the
-    same model; the saved copy only saves the time.
+    same model; the saved copy only saves the time. A ``complete`` marker is written last,
+    so a fit interrupted half way is never loaded.
     """
     path = _model_dir(spark, base_dir)
-    if os.path.exists(os.path.join(path, "_COMPLETE")):
+    if _saved(spark, path):
         return modeling.ModelBundle.load(spark, path)
     train, _ = splits(spark, base_dir)
     bundle = modeling.fit(train)
     bundle.save(path)
-    with open(os.path.join(path, "_COMPLETE"), "w") as marker:
-        marker.write(dt.datetime.now(dt.timezone.utc).isoformat())
+    spark.range(1).select(F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at")).write.mode(
+        "overwrite").parquet(os.path.join(path, "complete"))
     return modeling.ModelBundle.load(spark, path)
 
 

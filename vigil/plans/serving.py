@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import features, logs, requests, shadow
 from vigil.plans.common import AS_OF, log_rows, production_snapshot
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, table_path
 from vigil.sources.workspace import new_workspace
 from vigil.spec import CENSUS
 
@@ -61,7 +61,7 @@ def run_compact_inference_log(spark: SparkSession, base_dir: str, out_dir: str)
     """
     src = log_rows(spark, base_dir)
     out = os.path.join(out_dir, "inference_log")
-    if os.path.abspath(out) == os.path.abspath(os.path.join(base_dir, "inference_log.parquet")):
+    if out.rstrip("/") == table_path(base_dir, "inference_log").rstrip("/"):
         raise ValueError("refusing to overwrite the log being read")
     compacted = logs.unique_ids(src).withColumn("event_date", F.to_date("timestamp"))
     (compacted.repartition("event_date").write.mode("overwrite")
