@@ -102,26 +102,13 @@ def _map(fn, *cols: pd.Series) -> pd.Series:
     return pd.Series(out).where(~np.isnan(out), None)
 
 
-@F.pandas_udf(T.DoubleType())
-def ks_p_value(stat: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-    """Asymptotic two-sample KS p-value for statistic D and sample sizes n, m."""
-    return _map(lambda d, a, b: 1.0 if d == 0 else kolmogorov_sf(d * math.sqrt(a * b / (a + b))),
-                stat, n, m)
-
-
-@F.pandas_udf(T.DoubleType())
-def chi2_p_value(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    """Upper-tail chi-square probability of ``stat`` with ``dof`` degrees of freedom."""
-    return _map(chi2_sf, stat, dof)
-
-
 @F.pandas_udf(T.DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided normal p-value erfc(|z| / sqrt 2)."""
     return _map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)), z)
 
 
-def test_p_value(test: str | None, stat: float, n: float, m: float, dof: float) -> float:
+def drift_p_value(test: str | None, stat: float, n: float, m: float, dof: float) -> float:
     """p-value of one drift test's statistic: 'ks' (D), 'chi_square' (statistic) or 'z_test' (z)."""
     if test == "ks":
         return 1.0 if stat == 0 else kolmogorov_sf(stat * math.sqrt(n * m / (n + m)))
@@ -134,11 +121,11 @@ def test_p_value(test: str | None, stat: float, n: float, m: float, dof: float)
 
 @F.pandas_udf(T.DoubleType())
 def p_value(test: pd.Series, stat: pd.Series, n: pd.Series, m: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised ``test_p_value``; null where the statistic is null or the test has no p-value."""
+    """Vectorised ``drift_p_value``; null where the statistic is null or the test has no p-value."""
     out = np.full(len(test), np.nan)
     arrays = [c.to_numpy(dtype="float64", na_value=np.nan) for c in (stat, n, m, dof)]
     for i, name in enumerate(test.tolist()):
         args = [a[i] for a in arrays]
         if name in ("ks", "chi_square", "z_test") and not any(math.isnan(v) for v in args):
-            out[i] = test_p_value(name, *args)
+            out[i] = drift_p_value(name, *args)
     return pd.Series(out).where(~np.isnan(out), None)

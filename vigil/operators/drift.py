@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.stats import chi2_p_value, ks_p_value, normal_two_sided_p, p_value
+from vigil.functions.stats import normal_two_sided_p, p_value
 from vigil.operators.running import running_totals
 
 WASSERSTEIN, JENSEN_SHANNON, KS, CHI_SQUARE, Z_TEST = (
@@ -77,88 +77,6 @@ def count_table(ref_counts: DataFrame, cur_counts: DataFrame,
     return both.groupBy(*keys).agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
 
 
-def _totals(ct: DataFrame, g: list[str]) -> DataFrame:
-    return ct.groupBy(*g, "column").agg(
-        F.sum("n_ref").alias("N"), F.sum("n_cur").alias("M"), F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n_ref") * F.col("num")) / F.sum("n_ref")).alias("ref_mean"))
-
-
-def jensen_shannon(ct: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., column, distance): Jensen-Shannon distance of value shares, natural log.
-
-    Null when either side has no value.
-    """
-    g = list(group_cols)
-    t = ct.join(_totals(ct, g), [*g, "column"])
-    p = F.col("n_ref") / F.col("N")
-    q = F.col("n_cur") / F.col("M")
-    a = (p + q) / 2
-    term = (F.when(F.col("n_ref") > 0, p * F.ln(p / a)).otherwise(0.0)
-            + F.when(F.col("n_cur") > 0, q * F.ln(q / a)).otherwise(0.0))
-    usable = (F.col("N") > 0) & (F.col("M") > 0)
-    return (t.where(usable).groupBy(*g, "column").agg(F.sum(term).alias("_s"))
-            .select(*g, "column", F.sqrt(F.greatest(F.col("_s") / 2, F.lit(0.0))).alias("distance")))
-
-
-def chi_square(ct: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., column, k, statistic, p_value, drifted): goodness of fit of current counts.
-
-    Expected counts are reference shares times the current size; a current value the
-    reference never saw makes the p-value 0.
-    """
-    g = list(group_cols)
-    t = ct.join(_totals(ct, g), [*g, "column"]).where((F.col("N") > 0) & (F.col("M") > 0))
-    p = F.col("n_ref") / F.col("N")
-    expected = p * F.col("M")
-    stats = t.groupBy(*g, "column").agg(
-        F.first("k").alias("k"),
-        F.sum(F.when(F.col("n_ref") > 0, (F.col("n_cur") - expected) ** 2 / expected)
-              .otherwise(0.0)).alias("statistic"),
-        F.max((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("_unseen"))
-    pv = F.when(F.col("_unseen"), F.lit(0.0)).otherwise(
-        chi2_p_value(F.col("statistic"), (F.col("k") - 1).cast("double")))
-    return stats.select(*g, "column", "k", "statistic", pv.alias("p_value")).withColumn(
-        "drifted", F.col("p_value") < P_VALUE_THRESHOLD)
-
-
-def cdf_statistics(ct: DataFrame, numeric: Sequence[str], group_cols: Sequence[str] = (),
-                   buckets: int = 64) -> DataFrame:
-    """(group..., column, n_ref, n_cur, wasserstein, ks_statistic) for numeric columns.
-
-    Wasserstein-1: sum of |F - G| times the gap to the next distinct value, divided by
-    max(population deviation of the reference, 0.001). KS: max |F - G|.
-    """
-    g = list(group_cols)
-    nums = ct.where(F.col("column").isin(list(numeric)))
-    totals = _totals(nums, g)
-    spread = (nums.join(totals.select(*g, "column", "ref_mean"), [*g, "column"])
-              .groupBy(*g, "column")
-              .agg(F.sum(F.col("n_ref") * (F.col("num") - F.col("ref_mean")) ** 2).alias("_ss")))
-    cum = running_totals(nums, [*g, "column"], "num",
-                         {"_cr": F.col("n_ref"), "_cc": F.col("n_cur")},
-                         next_value="_next", buckets=buckets)
-    cum = cum.join(totals, [*g, "column"]).where((F.col("N") > 0) & (F.col("M") > 0))
-    gap = F.abs(F.col("_cr") / F.col("N") - F.col("_cc") / F.col("M"))
-    agg = cum.groupBy(*g, "column").agg(
-        F.first("N").alias("n_ref"), F.first("M").alias("n_cur"),
-        F.sum(F.coalesce(gap * (F.col("_next") - F.col("num")), F.lit(0.0))).alias("_w"),
-        F.max(gap).alias("ks_statistic"))
-    out = agg.join(spread, [*g, "column"])
-    std = F.sqrt(F.col("_ss") / F.col("n_ref"))
-    return out.select(*g, "column", "n_ref", "n_cur",
-                      (F.col("_w") / F.greatest(std, F.lit(0.001))).alias("wasserstein"),
-                      "ks_statistic")
-
-
-def ks_test(cdf: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., column, statistic, p_value, drifted) from ``cdf_statistics`` rows."""
-    d = F.col("ks_statistic")
-    pv = F.when(d == 0, F.lit(1.0)).otherwise(
-        ks_p_value(d, F.col("n_ref").cast("double"), F.col("n_cur").cast("double")))
-    return cdf.select(*group_cols, "column", d.alias("statistic"), pv.alias("p_value")).withColumn(
-        "drifted", F.col("p_value") <= P_VALUE_THRESHOLD)
-
-
 def two_proportion_z(x: Column, n: Column, y: Column, m: Column) -> Column:
     """Pooled two-proportion z statistic of x/n against y/m; 0 when the pooled share is 0 or 1."""
     pooled = (x + y) / (n + m)
@@ -166,26 +84,6 @@ def two_proportion_z(x: Column, n: Column, y: Column, m: Column) -> Column:
     return F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise((x / n - y / m) / se)
 
 
-def first_value_z(ct: DataFrame, numeric: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., column, z, p_value): z-test on the share of each column's first value.
-
-    The first value is the smallest in ascending order: numeric order for numeric
-    columns, code-point order for strings.
-    """
-    g = list(group_cols)
-    is_num = F.col("column").isin(list(numeric))
-    first = F.when(is_num, F.min_by(F.struct("n_ref", "n_cur"), F.col("num"))).otherwise(
-        F.min_by(F.struct("n_ref", "n_cur"), F.col("value")))
-    agg = ct.groupBy(*g, "column").agg(
-        F.sum("n_ref").alias("N"), F.sum("n_cur").alias("M"), first.alias("f"))
-    z = two_proportion_z(F.col("f.n_ref").cast("double"), F.col("N").cast("double"),
-                         F.col("f.n_cur").cast("double"), F.col("M").cast("double"))
-    return (agg.where((F.col("N") > 0) & (F.col("M") > 0))
-            .select(*g, "column", z.alias("z"))
-            .withColumn("p_value", F.when(F.col("z") == 0, F.lit(1.0))
-                        .otherwise(normal_two_sided_p(F.col("z")))))
-
-
 def select_tests(ct: DataFrame, numeric: Sequence[str], group_cols: Sequence[str] = (),
                  large_reference: int = LARGE_REFERENCE) -> DataFrame:
     """(group..., column, column_type, n_ref, k, test) for each column in the count table."""
@@ -256,6 +154,17 @@ def column_statistics(ct: DataFrame, numeric: Sequence[str], group_cols: Sequenc
         F.when(usable, F.col("ks_stat")).alias("ks_stat"), F.when(usable, z).alias("z"))
 
 
+def scored_tests(stats: DataFrame) -> DataFrame:
+    """Add p-values to ``column_statistics`` rows: ks_p, chi_p (0 when a value is unseen) and z_p."""
+    n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
+    dof = (F.col("k") - 1).cast("double")
+    return stats.withColumns({
+        "ks_p": p_value(F.lit(KS), F.col("ks_stat"), n, m, dof),
+        "chi_p": F.when(F.col("unseen") & F.col("chi_stat").isNotNull(), F.lit(0.0)).otherwise(
+            p_value(F.lit(CHI_SQUARE), F.col("chi_stat"), n, m, dof)),
+        "z_p": p_value(F.lit(Z_TEST), F.col("z"), n, m, dof)})
+
+
 def drift_table(ct: DataFrame, columns: Sequence[str], numeric: Sequence[str],
                 groups: DataFrame | None = None, group_cols: Sequence[str] = (),
                 large_reference: int = LARGE_REFERENCE, buckets: int = 64) -> DataFrame:

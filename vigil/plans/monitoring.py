@@ -59,34 +59,40 @@ def select_drift_test(spark: SparkSession, base_dir: str, as_of: dt.datetime = A
     return drift.select_tests(ct, NUMERIC)
 
 
+def _statistics(spark: SparkSession, base_dir: str, as_of: dt.datetime) -> DataFrame:
+    return drift.column_statistics(_window_count_table(spark, base_dir, as_of), NUMERIC)
+
+
 def drift_wasserstein(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Wasserstein-1 distance per numeric column, scaled by R's population deviation."""
-    ct = _window_count_table(spark, base_dir, as_of)
-    cdf = drift.cdf_statistics(ct, NUMERIC)
-    sizes = ct.groupBy("column").agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
-    return (_columns(spark, NUMERIC).join(sizes, "column", "left")
-            .join(cdf.select("column", F.col("wasserstein").alias("distance")), "column", "left")
+    stats = _statistics(spark, base_dir, as_of)
+    return (_columns(spark, NUMERIC).join(stats, "column", "left")
             .select("column", F.coalesce("n_ref", F.lit(0)).cast("long").alias("n_ref"),
-                    F.coalesce("n_cur", F.lit(0)).cast("long").alias("n_cur"), "distance"))
+                    F.coalesce("n_cur", F.lit(0)).cast("long").alias("n_cur"),
+                    F.col("wasserstein").alias("distance")))
 
 
 def drift_jensen_shannon(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Jensen-Shannon distance of value shares per monitored column."""
-    ct = _window_count_table(spark, base_dir, as_of)
-    return _columns(spark, COLUMNS).join(drift.jensen_shannon(ct), "column", "left")
+    stats = _statistics(spark, base_dir, as_of)
+    return _columns(spark, COLUMNS).join(stats.select("column", F.col("js").alias("distance")), "column", "left")
 
 
 def drift_ks(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic and asymptotic p-value per numeric column."""
-    ct = _window_count_table(spark, base_dir, as_of)
-    return _columns(spark, NUMERIC).join(drift.ks_test(drift.cdf_statistics(ct, NUMERIC)),
-                                         "column", "left")
+    stats = drift.scored_tests(_statistics(spark, base_dir, as_of))
+    return _columns(spark, NUMERIC).join(stats, "column", "left").select(
+        "column", F.col("ks_stat").alias("statistic"), F.col("ks_p").alias("p_value"),
+        (F.col("ks_p") <= drift.P_VALUE_THRESHOLD).alias("drifted"))
 
 
 def drift_chi_square(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Chi-square goodness of fit of current category counts to reference shares."""
-    ct = _window_count_table(spark, base_dir, as_of)
-    return _columns(spark, CATEGORICAL).join(drift.chi_square(ct), "column", "left")
+    stats = drift.scored_tests(_statistics(spark, base_dir, as_of))
+    usable = F.col("chi_stat").isNotNull()
+    return _columns(spark, CATEGORICAL).join(stats, "column", "left").select(
+        "column", F.when(usable, F.col("k")).alias("k"), F.col("chi_stat").alias("statistic"),
+        F.col("chi_p").alias("p_value"), (F.col("chi_p") < drift.P_VALUE_THRESHOLD).alias("drifted"))
 
 
 def drift_distributions(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
