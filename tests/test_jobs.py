@@ -112,3 +112,19 @@ def test_promotion_leaves_one_production_version(spark, sf001):
     for name in {r.model_name for r in promoted.collect()}:
         prod = current.where((F.col("model_name") == name) & (F.col("stage") == "Production")).count()
         assert prod == 1
+
+
+def test_drift_by_version_equals_a_direct_check(spark, sf001):
+    from vigil.operators import drift, logs
+
+    by_version = {r.model_version: r for r in monitoring.drift_by_version(spark, sf001).collect()}
+    busiest = max(by_version.values(), key=lambda r: r.current_rows)
+    log = logs.unique_ids(logs.production_rows(read_table(spark, sf001, "inference_log")))
+    cur = log.where(F.col("model_version") == busiest.model_version)
+    ref = read_table(spark, sf001, "reference_snapshot").where(F.col("model_version") == busiest.model_version)
+    cols, num = CENSUS.monitored, CENSUS.monitored_numeric
+    ct = drift.count_table(drift.value_counts(ref, cols, num), drift.value_counts(cur, cols, num))
+    direct = drift.drift_summary(drift.drift_table(ct, cols, num)).first()
+    assert (busiest.reference_rows, busiest.current_rows) == (ref.count(), cur.count())
+    assert (busiest.total_columns, busiest.drifted_columns, busiest.drift_score, busiest.drift_detected) == \
+        (direct.total_columns, direct.drifted_columns, direct.drift_score, direct.drift_detected)
