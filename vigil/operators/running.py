@@ -71,6 +71,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if balanced and not group_cols:
         data = _quantile_buckets(data, order_col, buckets)
         uniform = True
+    elif not uniform and not group_cols:
+        data = data.withColumns({_LO: data.agg(F.min(order)).scalar(), _HI: data.agg(F.max(order)).scalar()})
     elif not uniform:
         bounds = data.groupBy(*groups).agg(F.min(order).alias(_LO), F.max(order).alias(_HI))
         data = data.join(bounds, groups)

@@ -228,21 +228,25 @@ def drift_history(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
 
 def _single_window(spark: SparkSession, base_dir: str, as_of: dt.datetime,
                    days: int, keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
-    ref = production_snapshot(spark, base_dir, as_of).withColumn("as_of", F.lit(as_of))
-    cur = recent_production(spark, base_dir, as_of, days).withColumn("as_of", F.lit(as_of))
-    version = production_version(spark, base_dir, as_of).select(
-        F.col("version").cast("string").alias("reference_version"))
-    base = spark.range(1).select(F.lit(as_of).alias("as_of"))
-    ref_rows = ref.groupBy("as_of").agg(F.count(F.lit(1)).alias("reference_rows"))
-    cur_rows = cur.groupBy("as_of").agg(F.count(F.lit(1)).alias("current_rows"))
-    groups = (base.withColumn("reference_version", version.scalar()).join(ref_rows, "as_of", "left").join(cur_rows, "as_of", "left")
-              .select("as_of", "reference_version",
-                      F.coalesce("reference_rows", F.lit(0)).cast("long").alias("reference_rows"),
-                      F.coalesce("current_rows", F.lit(0)).cast("long").alias("current_rows")))
-    table, summary = grouped_drift(drift.value_counts(ref, COLUMNS, NUMERIC, ["as_of"]),
-                                   drift.value_counts(cur, COLUMNS, NUMERIC, ["as_of"]),
-                                   groups, ["as_of"], keep_table=keep_table)
-    return table, _require_reference(summary).select(*SUMMARY_COLUMNS)
+    """(per-column table, one-row summary) of the check at ``as_of``.
+
+    One window needs no group key: the count table, the tests and the summary are
+    global, and the version and row counts are attached as scalar subqueries.
+    """
+    ref = production_snapshot(spark, base_dir, as_of)
+    cur = recent_production(spark, base_dir, as_of, days)
+    ct = materialize(drift.count_table(drift.value_counts(ref, COLUMNS, NUMERIC),
+                                       drift.value_counts(cur, COLUMNS, NUMERIC)))
+    table = drift.drift_table(ct, COLUMNS, NUMERIC)
+    if keep_table:
+        table = materialize(table)
+    version = production_version(spark, base_dir, as_of).select(F.col("version").cast("string")).scalar()
+    summary = drift.drift_summary(table).select(
+        F.lit(as_of).alias("as_of"), version.alias("reference_version"),
+        ref.agg(F.count(F.lit(1))).scalar().alias("reference_rows"),
+        cur.agg(F.count(F.lit(1))).scalar().alias("current_rows"),
+        "total_columns", "drifted_columns", "drift_score", "drift_detected")
+    return table.withColumn("as_of", F.lit(as_of)), _require_reference(summary).select(*SUMMARY_COLUMNS)
 
 
 def run_daily_drift_check(spark: SparkSession, base_dir: str, out_dir: str,
