@@ -67,3 +67,27 @@ def test_latency_p95_equal_batch(spark, sf001):
 def test_stream_drift_equal_history(spark, sf001):
     got = restart_run(stream_monitoring.run_stream_drift, spark, sf001)
     assert normalise(got.collect()) == normalise(monitoring.drift_history(spark, sf001).collect())
+
+
+def test_scoring_stream_logs_each_request_once(spark, sf0001):
+    from vigil.plans import scoring
+    from vigil.streaming import scoring as stream_scoring
+
+    root = tempfile.mkdtemp(prefix="vigil-score-")
+    live, out = os.path.join(root, "tables"), os.path.join(root, "out")
+    for name in ("stage_events", "census_raw"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(live, f"{name}.parquet"))
+    requests_table = read_table(spark, sf0001, "prediction_requests")
+    stamps = requests_table.select(F.unix_micros("received_at").alias("t"))
+    cut = stamps.approxQuantile("t", [0.5], 0.0)[0]
+    t = F.unix_micros("received_at")
+    path = os.path.join(live, "prediction_requests.parquet")
+    requests_table.where(t <= cut).coalesce(1).write.parquet(path)
+    stream_scoring.run_stream_score_and_log(spark, live, out)
+    time.sleep(0.05)
+    requests_table.where(t > cut).coalesce(1).write.mode("append").parquet(path)
+    streamed = stream_scoring.run_stream_score_and_log(spark, live, out)
+    batch = scoring.score_and_log(spark, live)
+    assert streamed.count() == streamed.select("request_id").distinct().count()
+    key = ["request_id", "timestamp", "model_version", "prediction", "prediction_proba", "income_label"]
+    assert normalise(streamed.select(*key).collect()) == normalise(batch.select(*key).collect())

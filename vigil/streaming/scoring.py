@@ -1,7 +1,7 @@
 """Streaming request scoring: validate, score and log each request once, across restarts.
 
-Each micro-batch keeps the earliest delivery per request id, skips ids already in
-the log from earlier batches, scores the accepted rest with the model loaded when
+Each micro-batch keeps the earliest delivery per request id, skips ids that earlier
+batches already logged on nearby event dates, scores the accepted rest with the model loaded when
 the run starts, and replaces its own ``batch_id`` partitions of the log (by event
 date) and of the quarantine table. A failed or replayed batch therefore rewrites
 exactly its own output, and the checkpoint resumes after the last committed batch.
@@ -9,6 +9,7 @@ exactly its own output, and the checkpoint resumes after the last committed batc
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,22 @@ from vigil.spec import REQUEST_FIELDS
 from vigil.streaming.io import read_stream, read_versions, run_to_end, write_batch
 
 
-def _seen(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+HORIZON_DAYS = 1
+
+
+def _seen(spark: SparkSession, path: str, batch_id: int, dates: tuple) -> DataFrame | None:
+    """Request ids stored by earlier batches on event dates near this batch's.
+
+    Repeat deliveries of a request arrive within hours of each other, so only the log
+    partitions within a day of the batch's dates are read (partition pruning), and the
+    cost per micro-batch does not grow with the whole log.
+    """
     stored = read_versions(spark, path)
-    return None if stored is None else stored.where(F.col("batch_id") < batch_id).select("request_id")
+    if stored is None or dates[0] is None:
+        return None
+    lo = dates[0] - dt.timedelta(days=HORIZON_DAYS)
+    hi = dates[1] + dt.timedelta(days=HORIZON_DAYS)
+    return stored.where((F.col("batch_id") < batch_id) & F.col("event_date").between(lo, hi)).select("request_id")
 
 
 def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
@@ -39,10 +53,12 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validate_requests(requests.first_delivery(batch))
+        checked = requests.validate_requests(requests.first_delivery(batch)).checkpoint(eager=True)
+        dates = tuple(checked.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first())
         accepted = checked.where("accepted").select("request_id", "received_at", "endpoint", *REQUEST_FIELDS)
-        rejected = checked.where(~F.col("accepted")).select("request_id", "received_at", "endpoint", "reasons", "body")
-        seen = _seen(spark, log_path, batch_id)
+        rejected = checked.where(~F.col("accepted")).select(
+            "request_id", "received_at", "endpoint", "reasons", "body", F.to_date("received_at").alias("event_date"))
+        seen = _seen(spark, log_path, batch_id, dates)
         if seen is not None:
             accepted = accepted.join(seen, "request_id", "left_anti")
         scored = score_requests(bundle, accepted, version)
@@ -51,10 +67,10 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
         out = (numbered.withColumn("id", (F.lit(batch_id).cast("long") * (1 << 32) + F.col("_n")).cast("long"))
                .drop("_t", "_n").withColumn("event_date", F.to_date("timestamp")))
         write_batch(out, log_path, batch_id, partitions=["event_date"])
-        seen_q = _seen(spark, quarantine_path, batch_id)
+        seen_q = _seen(spark, quarantine_path, batch_id, dates)
         if seen_q is not None:
             rejected = rejected.join(seen_q, "request_id", "left_anti")
-        write_batch(rejected, quarantine_path, batch_id)
+        write_batch(rejected, quarantine_path, batch_id, partitions=["event_date"])
 
     run_to_end(read_stream(spark, base_dir, "prediction_requests", max_files), os.path.join(out_dir, "ck"),
                on_batch, output_mode="append")
