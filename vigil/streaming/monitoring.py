@@ -3,8 +3,8 @@
 The stream keeps, in checkpointed state, the ids it has seen (replays count once)
 and the count of every (day, column, value) of production traffic, plus rows per
 day. Each micro-batch emits the counts it changed; ``foreachBatch`` stores them as
-a versioned table, recomputes the 7-day windows those days belong to from the
-current counts, and stores the new summaries, so a backfill arriving days late
+a versioned table partitioned by date, recomputes the 7-day windows those days belong
+to from the current counts of the nearby dates only, and stores the new summaries, so a backfill arriving days late
 corrects the windows it falls in. Detected windows raise one alert per window and
 verdict.
 """
@@ -49,14 +49,20 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
     reports = os.path.join(out_dir, "drift_columns")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_path, batch_id)
+        batch = batch.withColumn("d", F.to_date("day")).checkpoint(eager=True)
+        write_batch(batch, counts_path, batch_id, partitions=["d"])
         changed_days = batch.select("day").distinct()
         affected = changed_days.select(F.explode(F.sequence(
             F.col("day") + F.expr("INTERVAL 1 DAY"), F.col("day") + F.make_dt_interval(F.lit(days)),
             F.expr("INTERVAL 1 DAY"))).alias("as_of"))
+        nearby = None
         if read_versions(spark, summary_path) is None:
             affected = None
-        current = latest(spark, counts_path, COUNT_KEYS, ["n"])
+        else:
+            lo, hi = batch.agg(F.min("d"), F.max("d")).first()
+            if lo is not None:
+                nearby = F.col("d").between(lo - dt.timedelta(days=days), hi + dt.timedelta(days=days))
+        current = latest(spark, counts_path, COUNT_KEYS, ["n"], where=nearby)
         daily = current.where(F.col("column") != ROWS)
         daily_rows = current.where(F.col("column") == ROWS).select("day", "n")
         table, summary = windows_from_daily(spark, base_dir, daily, daily_rows, first, last, days, only=affected,
