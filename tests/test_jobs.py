@@ -128,3 +128,17 @@ def test_drift_by_version_equals_a_direct_check(spark, sf001):
     assert (busiest.reference_rows, busiest.current_rows) == (ref.count(), cur.count())
     assert (busiest.total_columns, busiest.drifted_columns, busiest.drift_score, busiest.drift_detected) == \
         (direct.total_columns, direct.drifted_columns, direct.drift_score, direct.drift_detected)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from tests.compare import normalise
+    from vigil.plans import dashboards
+
+    jobs = (dashboards.daily_serving_summary, monitoring.drift_history, serving.compact_inference_log)
+    in_utc = [normalise(job(spark, sf001).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = [normalise(job(spark, sf001).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_day_start
 from vigil.spec import STAGES
 
 
@@ -78,7 +79,7 @@ def stage_by_day(events: DataFrame, model_name: str, stage: str, first_day: dt.d
     """
     iv = stage_intervals(events).where(
         (F.col("model_name") == model_name) & (F.col("stage") == stage))
-    lo = F.greatest(F.date_trunc("day", F.col("valid_from")), F.lit(first_day))
+    lo = F.greatest(utc_day_start("valid_from"), F.lit(first_day))
     lo = F.when(lo < F.col("valid_from"), lo + F.expr("INTERVAL 1 DAY")).otherwise(lo)
     hi = F.least(F.coalesce(F.col("valid_to"), F.lit(last_day) + F.expr("INTERVAL 1 DAY")),
                  F.lit(last_day) + F.expr("INTERVAL 1 DAY"))

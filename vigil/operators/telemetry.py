@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date
 from vigil.spec import LATENCY_BOUNDS, LATENCY_LABELS
 
 WINDOW = "60 seconds"
@@ -89,7 +90,7 @@ def latency_p95(calls: DataFrame, q: float = 0.95) -> DataFrame:
 def daily_summary(calls: DataFrame) -> DataFrame:
     """Per UTC day and endpoint: volume, rejections, server errors, latency and positive share."""
     st = F.col("status_code")
-    agg = calls.groupBy(F.to_date("ts").alias("day"), "endpoint").agg(
+    agg = calls.groupBy(utc_date("ts").alias("day"), "endpoint").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if((st >= 200) & (st <= 299)).alias("ok"),
         F.count_if(st == 422).alias("rejected"), F.count_if((st >= 500) & (st <= 599)).alias("server_errors"),
         F.avg("latency_s").alias("mean_latency"), *bucket_counts(F.col("latency_s")),

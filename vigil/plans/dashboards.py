@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_day_start
 from vigil.operators import shadow, telemetry
 from vigil.operators.running import running_totals
 from vigil.plans.common import AS_OF, log_rows
@@ -60,7 +61,7 @@ def severity_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     and day d - 1's totals answer midnight d by an equi-join.
     """
     history = drift_history(spark, base_dir).select("as_of", "drift_score")
-    pairs = shadow.shadow_pairs(log_rows(spark, base_dir)).withColumn("day", F.date_trunc("day", "ts"))
+    pairs = shadow.shadow_pairs(log_rows(spark, base_dir)).withColumn("day", utc_day_start("ts"))
     daily = pairs.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prod_pred") != F.col("shadow_pred")).alias("d"))
     span = daily.agg(F.min("day").alias("lo")).select(

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date, utc_day_start, utc_iso
 from vigil.operators import drift, logs, registry
 from vigil.plans.common import (AS_OF, HISTORY_FIRST, HISTORY_LAST, WINDOW_DAYS, log_rows,
                                 production_log, production_snapshot, production_version,
@@ -153,7 +154,7 @@ def _require_reference(summary: DataFrame) -> DataFrame:
 
 def daily_counts(log: DataFrame, summarize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(value counts per day, row counts per day) of production rows, each id once."""
-    cur = logs.unique_ids(logs.production_rows(log)).withColumn("day", F.date_trunc("day", "timestamp"))
+    cur = logs.unique_ids(logs.production_rows(log)).withColumn("day", utc_day_start("timestamp"))
     daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"], summarize=summarize)
     rows = cur.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     return daily, rows
@@ -293,8 +294,8 @@ def alert_rows(summary: DataFrame, reports_dir: str) -> DataFrame:
     """One retraining alert per detected drift: time, score, report location and JSON payload."""
     detected = summary.where(F.col("drift_detected"))
     path = F.concat(F.lit(reports_dir.rstrip("/") + "/report_date="),
-                    F.date_format("as_of", "yyyy-MM-dd"))
-    iso = F.date_format("as_of", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+                    utc_date("as_of").cast("string"))
+    iso = utc_iso("as_of")
     out = detected.select(F.col("as_of").alias("detected_at"),
                           F.lit("drift-detected").alias("event_type"), "drift_score",
                           path.alias("report_path"), iso.alias("_iso"))

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date
 from vigil.operators import modeling, registry, requests
 from vigil.operators.running import default_buckets, running_totals
 from vigil.plans.modeling import trained_model
@@ -80,7 +81,7 @@ def append_to_log(scored: DataFrame, log_path: str) -> None:
     numbered = running_totals(fresh.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
                               ties=["request_id"], buckets=default_buckets(spark), balanced=True)
     (numbered.withColumn("id", (start + F.col("_n") - 1).cast("long")).drop("_t", "_n")
-     .withColumn("event_date", F.to_date("timestamp"))
+     .withColumn("event_date", utc_date("timestamp"))
      .write.mode("append").partitionBy("event_date").parquet(log_path))
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date
 from vigil.operators import features, logs, requests, shadow
 from vigil.plans.common import AS_OF, log_rows, production_snapshot
 from vigil.sources.tables import read_table, table_path
@@ -63,7 +64,7 @@ def run_compact_inference_log(spark: SparkSession, base_dir: str, out_dir: str)
     out = os.path.join(out_dir, "inference_log")
     if out.rstrip("/") == table_path(base_dir, "inference_log").rstrip("/"):
         raise ValueError("refusing to overwrite the log being read")
-    compacted = logs.unique_ids(src).withColumn("event_date", F.to_date("timestamp"))
+    compacted = logs.unique_ids(src).withColumn("event_date", utc_date("timestamp"))
     (compacted.repartition("event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out))
     back = spark.read.schema(compacted.schema).parquet(out)

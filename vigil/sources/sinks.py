@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.time import utc_date
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("detected_at", T.TimestampType()), T.StructField("event_type", T.StringType()),
     T.StructField("drift_score", T.DoubleType()), T.StructField("report_path", T.StringType()),
@@ -25,7 +27,7 @@ def write_daily(df: DataFrame, path: str, time_col: str, fmt: str = "json") -> T
 
     Returns the schema written, for reading the report back with its types.
     """
-    (df.withColumn("report_date", F.to_date(time_col)).write
+    (df.withColumn("report_date", utc_date(time_col)).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").format(fmt).save(path))
     return df.schema

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.time import utc_date
 from vigil.operators.running import default_buckets, running_totals
 from vigil.sources.tables import SCHEMAS
 from vigil.spec import CENSUS
@@ -65,5 +66,5 @@ def log_inferences(df: DataFrame, model_version: str, log_path: str) -> None:
     numbered = running_totals(stamped.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
                               ties=["request_id", "age"], buckets=default_buckets(spark), balanced=True)
     (numbered.withColumn("id", (start + F.col("_n") - 1).cast("long")).drop("_t", "_n")
-     .withColumn("event_date", F.to_date("timestamp"))
+     .withColumn("event_date", utc_date("timestamp"))
      .write.mode("append").partitionBy("event_date").parquet(log_path))

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date, utc_day_start
 from vigil.operators import drift, logs
 from vigil.plans.common import HISTORY_FIRST, HISTORY_LAST, WINDOW_DAYS
 from vigil.plans.monitoring import COLUMNS, NUMERIC, SUMMARY_COLUMNS, alert_rows, windows_from_daily
@@ -34,7 +35,7 @@ def daily_value_counts(log: DataFrame, summarize: bool = False) -> DataFrame:
     Row counts per day ride along as the pseudo-column ``__rows__``, so one stateful
     aggregation carries both.
     """
-    rows = logs.production_rows(log).dropDuplicates(["id"]).withColumn("day", F.date_trunc("day", "timestamp"))
+    rows = logs.production_rows(log).dropDuplicates(["id"]).withColumn("day", utc_day_start("timestamp"))
     rows = rows.withColumn(ROWS, F.lit("*"))
     return drift.value_counts(rows, (*COLUMNS, ROWS), NUMERIC, ["day"], summarize=summarize)
 
@@ -49,7 +50,7 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
     reports = os.path.join(out_dir, "drift_columns")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("d", F.to_date("day")).checkpoint(eager=True)
+        batch = batch.withColumn("d", utc_date("day")).checkpoint(eager=True)
         write_batch(batch, counts_path, batch_id, partitions=["d"])
         changed_days = batch.select("day").distinct()
         affected = changed_days.select(F.explode(F.sequence(

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date
 from vigil.operators import requests
 from vigil.operators.running import default_buckets, running_totals
 from vigil.plans.modeling import trained_model
@@ -54,10 +55,10 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         checked = requests.validate_requests(requests.first_delivery(batch)).checkpoint(eager=True)
-        dates = tuple(checked.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first())
+        dates = tuple(checked.agg(F.min(utc_date("received_at")), F.max(utc_date("received_at"))).first())
         accepted = checked.where("accepted").select("request_id", "received_at", "endpoint", *REQUEST_FIELDS)
         rejected = checked.where(~F.col("accepted")).select(
-            "request_id", "received_at", "endpoint", "reasons", "body", F.to_date("received_at").alias("event_date"))
+            "request_id", "received_at", "endpoint", "reasons", "body", utc_date("received_at").alias("event_date"))
         seen = _seen(spark, log_path, batch_id, dates)
         if seen is not None:
             accepted = accepted.join(seen, "request_id", "left_anti")
@@ -65,7 +66,7 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
         numbered = running_totals(scored.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
                                   ties=["request_id"], buckets=default_buckets(spark), balanced=True)
         out = (numbered.withColumn("id", (F.lit(batch_id).cast("long") * (1 << 32) + F.col("_n")).cast("long"))
-               .drop("_t", "_n").withColumn("event_date", F.to_date("timestamp")))
+               .drop("_t", "_n").withColumn("event_date", utc_date("timestamp")))
         write_batch(out, log_path, batch_id, partitions=["event_date"])
         seen_q = _seen(spark, quarantine_path, batch_id, dates)
         if seen_q is not None:
