@@ -152,12 +152,19 @@ def _require_reference(summary: DataFrame) -> DataFrame:
         F.when(F.col("reference_rows") == 0, missing).otherwise(F.col("reference_rows")).cast("long"))
 
 
+ROWS = "__rows__"
+
+
 def daily_counts(log: DataFrame, summarize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(value counts per day, row counts per day) of production rows, each id once."""
-    cur = logs.unique_ids(logs.production_rows(log)).withColumn("day", utc_day_start("timestamp"))
-    daily = drift.value_counts(cur, COLUMNS, NUMERIC, ["day"], summarize=summarize)
-    rows = cur.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    return daily, rows
+    """(value counts per day, row counts per day) of production rows, each id once.
+
+    Rows per day ride along as the pseudo-column ``__rows__`` of the same aggregate, and
+    the small daily table is materialised, so the log is read and deduplicated once.
+    """
+    cur = (logs.unique_ids(logs.production_rows(log)).withColumn("day", utc_day_start("timestamp"))
+           .withColumn(ROWS, F.lit("*")))
+    both = materialize(drift.value_counts(cur, (*COLUMNS, ROWS), NUMERIC, ["day"], summarize=summarize))
+    return both.where(F.col("column") != ROWS), both.where(F.col("column") == ROWS).select("day", "n")
 
 
 def windows_from_daily(spark: SparkSession, base_dir: str, daily: DataFrame, daily_rows: DataFrame,

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from vigil.functions.time import utc_date, utc_day_start
 from vigil.operators import drift, logs
 from vigil.plans.common import HISTORY_FIRST, HISTORY_LAST, WINDOW_DAYS
-from vigil.plans.monitoring import COLUMNS, NUMERIC, SUMMARY_COLUMNS, alert_rows, windows_from_daily
+from vigil.plans.monitoring import COLUMNS, NUMERIC, ROWS, SUMMARY_COLUMNS, alert_rows, windows_from_daily
 from vigil.sources import sinks
 from vigil.sources.workspace import new_workspace
 from vigil.streaming.io import latest, read_stream, read_versions, run_to_end, write_batch
 
-ROWS = "__rows__"
 COUNT_KEYS = ["day", "column", "value", "num"]
 
 
