@@ -126,17 +126,18 @@ def drift_z_test(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF)
     return out.withColumn("p_value", pv).withColumn("drifted", F.col("p_value") < drift.P_VALUE_THRESHOLD)
 
 
-def grouped_drift(ref_counts: DataFrame, cur_counts: DataFrame, groups: DataFrame,
-                  group_cols: list[str], buckets: int = 64,
-                  keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
+def grouped_drift(ref_counts: DataFrame | None, cur_counts: DataFrame | None, groups: DataFrame,
+                  group_cols: list[str], buckets: int = 64, keep_table: bool = False,
+                  ct: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-column drift table and per-group summary for every group listed in ``groups``.
 
     ``groups`` carries the group keys plus reference_rows and current_rows (and any other
     descriptive columns, which are kept in the summary). The count table is materialised
     once because every test reads it; with ``keep_table`` the per-column table is too,
-    for jobs that both write it and summarise it.
+    for jobs that both write it and summarise it. A ready count table may be passed as ``ct``.
     """
-    ct = materialize(drift.count_table(ref_counts, cur_counts, group_cols))
+    if ct is None:
+        ct = materialize(drift.count_table(ref_counts, cur_counts, group_cols))
     table = drift.drift_table(ct, COLUMNS, NUMERIC, groups, group_cols, buckets=buckets)
     if keep_table:
         table = materialize(table)
@@ -234,25 +235,32 @@ def drift_history(spark: SparkSession, base_dir: str, first: dt.datetime = HISTO
     return drift_windows(spark, base_dir, first, last)[1]
 
 
+def _with_rows(df: DataFrame, group_cols: list[str] | tuple = ()) -> DataFrame:
+    """Value counts of the monitored columns plus the row count as the pseudo-column ``__rows__``."""
+    return drift.value_counts(df.withColumn(ROWS, F.lit("*")), (*COLUMNS, ROWS), NUMERIC, list(group_cols))
+
+
 def _single_window(spark: SparkSession, base_dir: str, as_of: dt.datetime,
                    days: int, keep_table: bool = False) -> tuple[DataFrame, DataFrame]:
     """(per-column table, one-row summary) of the check at ``as_of``.
 
     One window needs no group key: the count table, the tests and the summary are
-    global, and the version and row counts are attached as scalar subqueries.
+    global. Row counts ride in the count table, so each side is read once; the version
+    and row counts are attached as scalar subqueries of small tables.
     """
     ref = production_snapshot(spark, base_dir, as_of)
     cur = recent_production(spark, base_dir, as_of, days)
-    ct = materialize(drift.count_table(drift.value_counts(ref, COLUMNS, NUMERIC),
-                                       drift.value_counts(cur, COLUMNS, NUMERIC)))
+    both = materialize(drift.count_table(_with_rows(ref), _with_rows(cur)))
+    ct = both.where(F.col("column") != ROWS)
+    sizes = both.where(F.col("column") == ROWS)
     table = drift.drift_table(ct, COLUMNS, NUMERIC)
     if keep_table:
         table = materialize(table)
     version = production_version(spark, base_dir, as_of).select(F.col("version").cast("string")).scalar()
     summary = drift.drift_summary(table).select(
         F.lit(as_of).alias("as_of"), version.alias("reference_version"),
-        ref.agg(F.count(F.lit(1))).scalar().alias("reference_rows"),
-        cur.agg(F.count(F.lit(1))).scalar().alias("current_rows"),
+        F.coalesce(sizes.agg(F.sum("n_ref")).scalar(), F.lit(0)).cast("long").alias("reference_rows"),
+        F.coalesce(sizes.agg(F.sum("n_cur")).scalar(), F.lit(0)).cast("long").alias("current_rows"),
         "total_columns", "drifted_columns", "drift_score", "drift_detected")
     return table.withColumn("as_of", F.lit(as_of)), _require_reference(summary).select(*SUMMARY_COLUMNS)
 
@@ -282,17 +290,20 @@ def daily_drift_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = A
 
 
 def drift_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Drift of each Production version's whole traffic against its own training snapshot."""
+    """Drift of each Production version's whole traffic against its own training snapshot.
+
+    One count table grouped by version carries every version's value and row counts, so
+    the log and the snapshots are each read once; a hot version is combined map-side.
+    """
+    g = ["model_version"]
     cur = production_log(spark, base_dir)
     snap = read_table(spark, base_dir, "reference_snapshot")
-    g = ["model_version"]
-    cur_rows = cur.groupBy(*g).agg(F.count(F.lit(1)).alias("current_rows"))
-    ref_rows = snap.groupBy(*g).agg(F.count(F.lit(1)).alias("reference_rows"))
-    groups = cur_rows.join(ref_rows, g, "left").select(
-        "model_version", F.coalesce("reference_rows", F.lit(0)).cast("long").alias("reference_rows"),
-        F.col("current_rows").cast("long"))
-    ref_counts = drift.value_counts(snap.join(cur_rows.select(*g), g, "left_semi"), COLUMNS, NUMERIC, g)
-    _, summary = grouped_drift(ref_counts, drift.value_counts(cur, COLUMNS, NUMERIC, g), groups, g)
+    both = materialize(drift.count_table(_with_rows(snap, g), _with_rows(cur, g), g))
+    sizes = both.where((F.col("column") == ROWS) & (F.col("n_cur") > 0))
+    groups = sizes.select("model_version", F.col("n_ref").cast("long").alias("reference_rows"),
+                          F.col("n_cur").cast("long").alias("current_rows"))
+    ct = both.where(F.col("column") != ROWS).join(groups.select(*g), g, "left_semi")
+    _, summary = grouped_drift(None, None, groups, g, ct=ct)
     return summary.select("model_version", "reference_rows", "current_rows", "total_columns",
                           "drifted_columns", "drift_score", "drift_detected")
 
