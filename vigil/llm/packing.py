@@ -8,12 +8,15 @@ their length and their rank among pieces of that length.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +33,49 @@ CACHED_WORDS = 1_000_000
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit bytes, by a ``tokenizers`` file.
 
-    For tokenizers that drop white space: no token then reaches over a space, so the ids of
-    each space-separated word are computed once and remembered.
+    For lower-casing byte-level BPE with word ends: white space is dropped and no token reaches
+    over it, so the ids of each space-separated word are computed once and remembered. New words
+    are encoded many at a time by the same merges in ``tiktoken``, where a zero byte stands for
+    the end of a word; words that hold such a byte go to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        parts = json.loads(definition)
+        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Vocabularies write printable bytes as themselves and the others as characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in printable}
+        byte |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(printable)))}
+
+        def raw(token: str) -> bytes:
+            return bytes(byte[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>")
+
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in parts["model"]["merges"]]
+        ends = [bytes([b, 0]) for b in range(1, 256)]  # a last byte joins its end before all merges
+        ranks = {t: i for i, t in enumerate([*(bytes([b]) for b in range(256)), *ends, *map(raw, merged)])}
+        self.coder = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ids, self.last = np.zeros(len(ranks), "<u4"), np.zeros(len(ranks), bool)
+        for token, number in parts["model"]["vocab"].items():
+            if not token.startswith("<|") and (rank := ranks.get(raw(token))) is not None:
+                self.ids[rank], self.last[rank] = number, token.endswith("</w>")
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if odd := [w for w in words if "\0" in w]:
+            for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            words = [w for w in words if "\0" not in w]
+        # A capital sigma is lower-cased alike wherever it stands.
+        pieces = [self.split(unicodedata.normalize("NFC", w).replace("Σ", "σ").lower()) for w in words]
+        ranks = np.array(self.coder.encode_ordinary("".join([p + "\0" for ps in pieces for p in ps])), int)
+        ends = np.concatenate([[0], np.flatnonzero(self.last[ranks]) + 1])[np.cumsum([0, *map(len, pieces)])] * 4
+        raw, cuts = self.ids[ranks].tobytes(), ends.tolist()
+        self.known.update(zip(words, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
