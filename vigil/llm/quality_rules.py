@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
@@ -105,15 +105,18 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame) -> DataFrame:
     Languages are told apart as they are written; null is one of them.
     """
     judged = counts.where(~base_failed()).join(labels.select("doc_id", "quality"), "doc_id")
-    tried = [(rule, cut) for rule in RULES for cut in CUTOFFS]
-    over = lambda rule, cut, quality: F.count_if((F.expr(RULES[rule]) > cut) & (F.col("quality") == quality))
-    table = judged.groupBy("lang").agg(
-        F.count_if(F.col("quality") == 1).alias("good"),
-        F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cut"), over(rule, cut, 1).alias("lost"),
-                           over(rule, cut, 0).alias("caught")) for rule, cut in tried]).alias("tried"))
-    tests = F.greatest(table.agg(F.count("*")).scalar(), F.lit(1)) * len(tried)
+    cutoffs = F.array(*map(F.lit, CUTOFFS))
+    exceeded = lambda value: F.filter(cutoffs, lambda cut: cut < F.expr(value))
+    # Documents by language, rule and the cutoffs that they exceed: a small table.
+    table = stored(judged.select("lang", "quality", F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), exceeded(value).alias("over")) for rule, value in RULES.items()])))
+        .groupBy("lang", "rule", "over").agg(F.count_if(F.col("quality") == 1).alias("lost"),
+                                             F.count_if(F.col("quality") == 0).alias("caught")), "exceeded-cutoffs")
+    tests = max(1, table.select("lang").distinct().count()) * len(RULES) * len(CUTOFFS)
+    table = table.withColumn("good", F.sum("lost").over(Window.partitionBy("lang", "rule")))
     gain = F.col("caught") - COST * F.col("lost")
-    best = (table.select("lang", "good", F.inline("tried"))
+    best = (table.select("lang", "rule", "good", F.explode("over").alias("cut"), "lost", "caught")
+            .groupBy("lang", "rule", "good", "cut").agg(F.sum("lost").alias("lost"), F.sum("caught").alias("caught"))
             .where((binomial_tail(F.col("lost"), F.col("good"), RISK / len(RULES)) <= ERROR / tests) & (gain > 0))
             .groupBy("lang", "rule").agg(F.max_by("cut", F.struct(gain, "cut")).alias("cut")))
     return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
