@@ -11,6 +11,7 @@ other links have already joined its two documents.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,13 +116,24 @@ def candidates(signed: DataFrame) -> DataFrame:
             .where("a < b").groupBy("a", "b").agg(F.max("agree").alias("agree")))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text`` of the documents in ``ids``, once each."""
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = [zlib.compress((t or "").encode("utf-8", "surrogatepass")) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], names=["doc_id", "text"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).mapInArrow(shrink, "doc_id long, text binary"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = shingles(x), shingles(y)
+                x, y = (shingles(zlib.decompress(t).decode("utf-8", "surrogatepass")) for t in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both > 0 and 100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -145,8 +157,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(candidates(first), "candidates")
 
     involved = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi")
-                   .dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = stored(texts_of(docs, involved), "candidate-texts")
     # First each document's closest neighbour, then the pairs that this hasn't joined.
     closest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
     ranked = stored(pairs.withColumn("nth", closest), "ranked")
