@@ -120,13 +120,13 @@ def column_statistics(ct: DataFrame, numeric: Sequence[str], group_cols: Sequenc
     pair = F.struct("n_ref", "n_cur")
     totals = ct.groupBy(*keys).agg(
         F.sum("n_ref").alias("N"), F.sum("n_cur").alias("M"), F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n_ref") * F.col("num")) / F.sum("n_ref")).alias("ref_mean"),
+        F.try_divide(F.sum(F.col("n_ref") * F.col("num")), F.sum("n_ref")).alias("ref_mean"),
         F.when(F.first(is_num), F.min_by(pair, F.col("num"))).otherwise(F.min_by(pair, F.col("value"))).alias("f"),
         F.max((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("unseen"))
     usable = (F.col("N") > 0) & (F.col("M") > 0)
     t = ct.join(totals.select(*keys, "N", "M", "ref_mean"), keys)
-    p = F.col("n_ref") / F.col("N")
-    q = F.col("n_cur") / F.col("M")
+    p = F.try_divide("n_ref", "N")
+    q = F.try_divide("n_cur", "M")
     a = (p + q) / 2
     js_term = (F.when(F.col("n_ref") > 0, p * F.ln(p / a)).otherwise(0.0)
                + F.when(F.col("n_cur") > 0, q * F.ln(q / a)).otherwise(0.0))

@@ -32,7 +32,7 @@ def _parse_field(v: Column, name: str) -> tuple[Column, Column, Column]:
         number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
         integral = number & (d == F.floor(d)) & (d >= _INT_MIN) & (d <= _INT_MAX)
         s = F.try_variant_get(raw, "$", "string")
-        digits = (kind == "STRING") & s.rlike(r"^[+-]?[0-9]+$")
+        digits = (kind == "STRING") & s.rlike(r"\A[+-]?[0-9]+\z")
         value = (F.when(integral, d.cast("int"))
                  .when(digits, s.try_cast("int")))
     else:
@@ -43,6 +43,8 @@ def _parse_field(v: Column, name: str) -> tuple[Column, Column, Column]:
 
 def parsed_fields(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_obj`` (body is a JSON object) and per field ``f``, ``f__absent``, ``f__bad``."""
+    # JSON objects may repeat a key; the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col(body))
     staged = requests.withColumn("_v", v)
     cols = {"_obj": F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))}

@@ -41,6 +41,8 @@ def default_buckets(spark, minimum: int = 64) -> int:
 
 def _quantile_buckets(data: DataFrame, order_col: str, buckets: int) -> DataFrame:
     cuts = data.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    if not cuts:  # no rows, or no values to order by
+        return data.withColumn(_B, F.lit(0))
     splits = [float("-inf"), *sorted({float(c) for c in cuts if c is not None}), float("inf")]
     return Bucketizer(splits=splits, inputCol=order_col, outputCol=_B, handleInvalid="keep").transform(
         data.withColumn(order_col, F.col(order_col).cast("double"))).withColumn(_B, F.col(_B).cast("int"))

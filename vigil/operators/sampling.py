@@ -31,8 +31,8 @@ def stratum_quotas(df: DataFrame, label: str, share: float = 0.2) -> DataFrame:
     staged = counts.select(label, "n", total.alias("_rows"),
                            F.ceil(total * F.lit(share)).cast("long").alias("_test_rows"))
     staged = staged.withColumns({
-        "_base": F.floor(F.col("_test_rows") * F.col("n") / F.col("_rows")).cast("long"),
-        "_rem": (F.col("_test_rows") * F.col("n")) % F.col("_rows")})
+        "_base": F.expr("(cast(_test_rows as decimal(19,0)) * cast(n as decimal(18,0))) div _rows").cast("long"),
+        "_rem": F.expr("(cast(_test_rows as decimal(19,0)) * cast(n as decimal(18,0))) % _rows")})
     order = Window.partitionBy().orderBy(F.col("_rem").desc(), F.col(label))
     staged = staged.withColumn("_pos", F.row_number().over(order))
     left = F.col("_test_rows") - F.sum("_base").over(w_all)

@@ -65,7 +65,7 @@ def run_compact_inference_log(spark: SparkSession, base_dir: str, out_dir: str)
     if out.rstrip("/") == table_path(base_dir, "inference_log").rstrip("/"):
         raise ValueError("refusing to overwrite the log being read")
     compacted = logs.unique_ids(src).withColumn("event_date", utc_date("timestamp"))
-    (compacted.repartition("event_date").write.mode("overwrite")
+    (compacted.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out))
     back = spark.read.schema(compacted.schema).parquet(out)
     return back.select("id", "timestamp", "event_date", *[c for c in src.columns if c not in ("id", "timestamp")])

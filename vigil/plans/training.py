@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import features, quality, sampling
 from vigil.plans.common import MODEL_NAME
-from vigil.sources.tables import read_table
+from vigil.sources.tables import SCHEMAS, table_path
 from vigil.sources.workspace import new_workspace
 from vigil.spec import CENSUS
 
@@ -28,9 +28,16 @@ FEATURE_TABLES = ("features_train", "features_test")
 
 
 def census_with_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw extract (explicit schema) with its row key columns ``_file`` and ``_row``."""
-    raw = read_table(spark, base_dir, "census_raw")
-    return raw.select("*", F.col("_metadata.file_name").alias("_file"),
+    """The raw extract with its row key columns ``_file`` and ``_row``.
+
+    Columns keep their stored order under normalised names; those that are known get their
+    declared types. Names that collide once normalised are an error.
+    """
+    raw = spark.read.parquet(table_path(base_dir, "census_raw"))
+    declared = {f.name: f.dataType for f in SCHEMAS["census_raw"].fields}
+    typed = [F.col(f"`{f.name}`").cast(declared.get(name, f.dataType)).alias(name)
+             for f, name in zip(raw.schema.fields, features.normalize_columns(raw).columns)]
+    return raw.select(*typed, F.col("_metadata.file_name").alias("_file"),
                       F.col("_metadata.row_index").alias("_row"))
 
 
@@ -51,6 +58,8 @@ def cleaned_census(spark: SparkSession, base_dir: str, keep_key: bool = False) -
 def run_ingest_census(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the labelled table (replacing an earlier one) and return it read back."""
     labelled = ingested_census(spark, base_dir)
+    if missing := sorted(set(CENSUS.raw_order) - set(labelled.columns)):
+        raise ValueError(f"the census extract lacks columns: {missing}")
     path = os.path.join(out_dir, "census_labelled")
     labelled.write.mode("overwrite").parquet(path)
     return spark.read.schema(labelled.schema).parquet(path)

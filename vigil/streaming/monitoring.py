@@ -40,7 +40,7 @@ def daily_value_counts(log: DataFrame, summarize: bool = False) -> DataFrame:
 
 
 def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt.datetime = HISTORY_FIRST,
-                     last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS, max_files: int = 1,
+                     last: dt.datetime = HISTORY_LAST, days: int = WINDOW_DAYS, max_files: int | None = None,
                      summarize: bool = False) -> DataFrame:
     """Run the streaming drift check to the end of its input; return the latest summary per window."""
     counts_path = os.path.join(out_dir, "daily_counts")

@@ -43,7 +43,7 @@ def _seen(spark: SparkSession, path: str, batch_id: int, dates: tuple) -> DataFr
     return stored.where((F.col("batch_id") < batch_id) & F.col("event_date").between(lo, hi)).select("request_id")
 
 
-def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the scoring stream to the end of its input; return the logged rows."""
     bundle = trained_model(spark, base_dir)
     row = stage_version(spark, base_dir, "Production").first()
