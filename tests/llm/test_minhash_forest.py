@@ -6,7 +6,7 @@ import random
 import re
 
 from vigil.llm.components import components
-from vigil.llm.minhash_forest import near_duplicates
+from vigil.llm.minhash_forest import near_duplicates, perhaps_in
 
 
 def word_shingles(text):
@@ -70,3 +70,12 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 99)] + [(200, 150), (150, 150), (7, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(100)} | {150: 150, 200: 150}
+
+
+def test_filter_keeps_every_listed_document_and_few_others(spark):
+    docs = spark.range(-5000, 5000).withColumnRenamed("id", "doc_id")
+    listed = docs.where("doc_id % 10 = 0")
+    kept = perhaps_in(docs, listed)
+    assert kept.columns == ["doc_id"]
+    assert kept.join(listed, "doc_id").count() == 1000
+    assert kept.count() < 1050

@@ -33,6 +33,8 @@ NEIGHBOURS = 3
 #: Agreeing hashes of a candidate pair. At a similarity of 0.75, 27 are expected and fewer
 #: than 13 come up once in some million pairs.
 LEAST_AGREEING = 13
+#: Bits of the filter that spares most uninvolved texts the shuffle: at most 2 ** 18 rows of 64.
+FILTER_BITS = 1 << 24
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -116,6 +118,19 @@ def candidates(signed: DataFrame) -> DataFrame:
             .where("a < b").groupBy("a", "b").agg(F.max("agree").alias("agree")))
 
 
+def perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and few others.
+
+    Ids set bits by their hash. The bits have a fixed size and can be broadcast whatever the
+    number of ids; the fuller they are, the more other rows stay.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int))")
+    bits = ids.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (docs.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("_word"))
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and the compressed ``text`` of the documents in ``ids``, once each."""
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +138,7 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             raw = [zlib.compress((t or "").encode("utf-8", "surrogatepass")) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], names=["doc_id", "text"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    return (perhaps_in(docs.select(F.col("doc_id").cast("long"), "text"), ids).join(ids, "doc_id", "left_semi")
             .dropDuplicates(["doc_id"]).mapInArrow(shrink, "doc_id long, text binary"))
 
 
@@ -156,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "signature")).alias("one")).select("same", "one.*"), "distinct-sets")
     pairs = stored(candidates(first), "candidates")
 
-    involved = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    involved = stored(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), "involved")
     texts = stored(texts_of(docs, involved), "candidate-texts")
     # First each document's closest neighbour, then the pairs that this hasn't joined.
     closest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
