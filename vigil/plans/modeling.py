@@ -144,6 +144,14 @@ def score_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", CENSUS.label, "probability", "prediction")
 
 
+def evaluate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-split metrics for each value of every categorical feature, and for the whole split."""
+    bundle = trained_model(spark, base_dir)
+    _, test = splits(spark, base_dir)
+    scored = modeling.score(bundle, test).join(test.select("id", CENSUS.label, *CENSUS.categorical), "id")
+    return evaluation.by_category(scored, CENSUS.categorical, CENSUS.label)
+
+
 def log_loss_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split log loss after each boosting round."""
     bundle = trained_model(spark, base_dir)

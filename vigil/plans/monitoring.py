@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.time import utc_date, utc_day_start, utc_iso
@@ -340,3 +340,28 @@ def run_drift_alerts(spark: SparkSession, base_dir: str, out_dir: str,
 def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retraining alerts for every day of the backfill whose drift check detected drift."""
     return run_drift_alerts(spark, base_dir, new_workspace(spark, "drift-alerts"))
+
+
+def run_drift_incidents(spark: SparkSession, base_dir: str, out_dir: str,
+                        first: dt.datetime = HISTORY_FIRST, last: dt.datetime = HISTORY_LAST) -> DataFrame:
+    """Runs of drifting days with the columns that drifted; each alerts once, on its first day."""
+    table, summary = drift_windows(spark, base_dir, first, last, keep_table=True)
+    columns = table.where("drifted").groupBy("as_of").agg(F.collect_set("column").alias("_columns"))
+    # One row per day checked, so ordering them in one window is cheap.
+    day = F.unix_date(utc_date("as_of"))
+    drifting = materialize(summary.where("drift_detected").join(columns, "as_of", "left")
+                           .withColumn("_run", day - F.row_number().over(Window.orderBy("as_of"))))
+    earliest_peak = F.min_by("as_of", F.struct(-F.col("drift_score"), "as_of"))
+    incidents = drifting.groupBy("_run").agg(
+        F.min("as_of").alias("started_at"), F.max("as_of").alias("ended_at"), F.count("*").cast("int").alias("days"),
+        F.max("drift_score").alias("peak_score"), earliest_peak.alias("peak_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_columns")))).alias("drifted_columns")).drop("_run")
+    starts = drifting.join(incidents.select(F.col("started_at").alias("as_of")), "as_of", "left_semi")
+    sinks.append_alerts(spark, alert_rows(starts, os.path.join(out_dir, "drift_columns")),
+                        os.path.join(out_dir, "alerts"))
+    return incidents.withColumn("is_open", F.col("ended_at") == F.lit(last))
+
+
+def drift_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive drifting days merged into incidents, with one retraining alert each."""
+    return run_drift_incidents(spark, base_dir, new_workspace(spark, "drift-incidents"))

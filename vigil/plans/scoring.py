@@ -3,11 +3,12 @@
 Requests count once per request id (the earliest delivery); accepted ones are
 scored after the same cleaning and category codes as training, appended to the
 inference log, and rejected ones go to a quarantine table with their reasons and
-body. Appends skip request ids the log already holds, so a rerun logs nothing twice.
+body. Appends skip request ids the log already holds in the same role, so a rerun logs nothing twice.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.errors import AnalysisException
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from vigil.functions.time import utc_date
 from vigil.operators import modeling, registry, requests
+from vigil.operators.logs import is_shadow
 from vigil.operators.running import default_buckets, running_totals
+from vigil.operators.shadow import divergence, shadow_pairs
 from vigil.plans.modeling import trained_model
 from vigil.sources.tables import read_table
 from vigil.sources.workspace import new_workspace
-from vigil.spec import CENSUS, MODEL_NAME, REQUEST_FIELDS
+from vigil.spec import CENSUS, MODEL_NAME, REQUEST_FIELDS, SHADOW_PREFIX
+
+logger = logging.getLogger(__name__)
 
 LOG_COLUMNS = ["request_id", "timestamp", *CENSUS.monitored, "prediction", "prediction_proba", "model_version",
                "income_label"]
@@ -76,7 +81,9 @@ def append_to_log(scored: DataFrame, log_path: str) -> None:
     fresh = scored
     start = F.lit(0).cast("long")
     if stored is not None:
-        fresh = scored.join(stored.select("request_id"), "request_id", "left_anti")
+        role = is_shadow().alias("_shadow")
+        fresh = (scored.withColumn("_shadow", role)
+                 .join(stored.select("request_id", role), ["request_id", "_shadow"], "left_anti").drop("_shadow"))
         start = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(-1)) + 1
     numbered = running_totals(fresh.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
                               ties=["request_id"], buckets=default_buckets(spark), balanced=True)
@@ -111,33 +118,40 @@ def score_and_log_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_score_and_log_requests(spark, base_dir, new_workspace(spark, "score-log"))
 
 
-def shadow_rows(spark: SparkSession, base_dir: str, production: modeling.ModelBundle,
-                shadow: modeling.ModelBundle | None) -> DataFrame:
-    """One row per accepted /shadow request and role: production, and shadow when available.
+def run_shadow_score_requests(spark: SparkSession, base_dir: str, out_dir: str, production: modeling.ModelBundle,
+                              shadow: modeling.ModelBundle | None) -> DataFrame:
+    """Score accepted /shadow requests with both models, log both and update the divergence.
 
-    A missing shadow version or model yields production rows only.
+    Production rows are computed and logged first. Whatever then fails in the shadow model is
+    logged as a warning and leaves them as they are; without a Staging version or a shadow model
+    they are all there is. The divergence so far goes to ``out_dir/shadow_divergence``.
     """
     rows = accepted_requests(spark, base_dir, endpoint="/shadow").checkpoint(eager=True)
-    prod_version = _production_version(spark, base_dir)
-    prod = score_requests(production, rows, prod_version).select(
-        "request_id", F.lit("production").alias("role"), "model_version", "prediction", "prediction_proba")
-    staging = stage_version(spark, base_dir, "Staging").select(F.col("version").cast("string")).scalar()
-    if shadow is None:
-        return prod
+    log_path = os.path.join(out_dir, "inference_log")
+    columns = ["request_id", "role", "model_version", "prediction", "prediction_proba"]
+    served = score_requests(production, rows, _production_version(spark, base_dir)).checkpoint(eager=True)
+    append_to_log(served, log_path)
+    answer = served.withColumn("role", F.lit("production")).select(*columns)
+    staging = stage_version(spark, base_dir, "Staging").first()
+    if shadow is None or staging is None:
+        return answer
     try:
-        sh = score_requests(shadow, rows, F.concat(F.lit("shadow-v"), staging)).where(
-            F.col("model_version").isNotNull()).select(
-            "request_id", F.lit("shadow").alias("role"), "model_version", "prediction", "prediction_proba")
-        return prod.unionByName(sh)
-    except Exception:
-        return prod
+        version = F.lit(f"{SHADOW_PREFIX}v{staging['version']}")
+        compared = score_requests(shadow, rows, version).checkpoint(eager=True)
+        append_to_log(compared, log_path)
+        counters = divergence(shadow_pairs(spark.read.parquet(log_path)))
+        counters.write.mode("overwrite").parquet(os.path.join(out_dir, "shadow_divergence"))
+    except Exception:  # any fault of the candidate, which must never hold up Production
+        logger.warning("shadow scoring failed; Production rows stand", exc_info=True)
+        return answer
+    return answer.unionByName(compared.withColumn("role", F.lit("shadow")).select(*columns))
 
 
 def shadow_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Production and shadow scores of each accepted /shadow request.
+    """Production and shadow scores of each accepted /shadow request, both logged.
 
     The registry holds no model files for its versions here, so the classifier trained on
     the census extract stands in for both the Production and the Staging version.
     """
     bundle = trained_model(spark, base_dir)
-    return shadow_rows(spark, base_dir, bundle, bundle)
+    return run_shadow_score_requests(spark, base_dir, new_workspace(spark, "shadow-score"), bundle, bundle)

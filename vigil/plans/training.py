@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import features, quality, sampling
 from vigil.plans.common import MODEL_NAME
-from vigil.sources.tables import SCHEMAS, table_path
+from vigil.sources.tables import SCHEMAS, read_table, table_path
 from vigil.sources.workspace import new_workspace
 from vigil.spec import CENSUS
 
@@ -248,3 +248,37 @@ def run_build_reference_snapshot(spark: SparkSession, base_dir: str, out_dir: st
     (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model_version").parquet(path))
     return spark.read.parquet(path).select(*snap.columns)
+
+
+def run_init_feature_store(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Create the store's absent tables under ``root``, load them and list columns and rows.
+
+    The training splits replace the feature tables' rows; logged inferences are added once per id,
+    so a second run changes nothing.
+    """
+    features = ["id bigint", *(f"{c} {'int' if c in CENSUS.numeric else 'string'}" for c in (c for c in CENSUS.raw_order if c != CENSUS.label))]
+    inference = ["id bigint", "timestamp timestamp", *(c for c in features[1:] if not c.startswith("fnlwgt ")),
+                 "prediction int", "prediction_proba float", "model_version string"]
+    tables = {"features_train": [*features, "income int"], "features_test": [*features, "income int"],
+              "features_inference": inference}
+    for name, columns in tables.items():
+        # "ignore" leaves a table that exists as it is.
+        spark.createDataFrame([], ", ".join(columns)).write.mode("ignore").parquet(os.path.join(root, name))
+    split = split_census(spark, base_dir).drop(*ROW_KEY).checkpoint(eager=True)
+    for part in ("train", "test"):
+        write_features(split.where(F.col("split") == part).select("id", *CENSUS.raw_order), root, f"features_{part}")
+    path = os.path.join(root, "features_inference")
+    held = spark.read.parquet(path).select("id")
+    logged = read_table(spark, base_dir, "inference_log").dropDuplicates(["id"]).join(held, "id", "left_anti")
+    (logged.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in inference])
+     .write.mode("append").parquet(path))
+    rows = {name: spark.read.parquet(os.path.join(root, name)).count() for name in tables}
+    listing = [(name, at, *column.split(), rows[name])
+               for name, columns in tables.items() for at, column in enumerate(columns, 1)]
+    return spark.createDataFrame(listing, "table_name string, position int, column_name string, data_type string, "
+                                          "rows bigint")
+
+
+def init_feature_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature store's tables, created, loaded and listed column by column."""
+    return run_init_feature_store(spark, base_dir, new_workspace(spark, "feature-store"))
