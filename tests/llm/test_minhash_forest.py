@@ -79,3 +79,10 @@ def test_filter_keeps_every_listed_document_and_few_others(spark):
     assert kept.columns == ["doc_id"]
     assert kept.join(listed, "doc_id").count() == 1000
     assert kept.count() < 1050
+
+
+def test_rows_without_an_id_join_known_documents(spark):
+    rows = [(3, "a b c d e f"), (None, "a b c d e f"), (None, "g h i j k l"), (None, None), (4, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in found), key=str) == sorted(
+        [(3, 3, True), (None, 3, False), (None, None, True), (None, None, True), (4, 4, True)], key=str)

@@ -163,11 +163,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of similar documents. Texts without
-    words link to nothing. Rows that repeat an id are one document if their texts are alike.
+    words link to nothing. Rows that repeat an id are one document if their texts are alike. Rows
+    without an id join the group of a document with the same shingles; lacking one, they have no
+    component and stay.
     """
     signed = stored(signatures(docs), "signatures")
     # One document for each set; copies cost no more than this aggregate.
-    first = stored(signed.where("same is not null").groupBy("same").agg(
+    first = stored(signed.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min(F.struct("doc_id", "signature")).alias("one")).select("same", "one.*"), "distinct-sets")
     pairs = stored(candidates(first), "candidates")
 
@@ -191,7 +193,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
           .join(merged, "node", "left").select("same", F.coalesce("component", "node").alias("group")))
     component = F.coalesce("group", "doc_id")
     return signed.join(of, "same", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(component == F.col("doc_id"), component.isNull()).alias("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
