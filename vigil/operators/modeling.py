@@ -26,6 +26,8 @@ GBT_PARAMS: dict[str, object] = {
     "maxIter": 200, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8", "seed": 42,
 }
+# 200 rounds overfit a few thousand rows unless leaves are large; fine cuts suit skewed amounts.
+TREE_SETTINGS: dict[str, object] = {"minInstancesPerNode": 100, "maxBins": 256}
 VECTOR = "features"
 
 
@@ -61,7 +63,7 @@ def fit(train: DataFrame, spec: FeatureSpec = CENSUS, params: dict | None = None
     # Node ids are cached and the boosting state is checkpointed every 10 rounds, so 200
     # rounds do not build one ever-growing lineage; neither changes the fitted model.
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol=spec.label, cacheNodeIds=True, checkpointInterval=10,
-                        **(params or GBT_PARAMS))
+                        **TREE_SETTINGS | (params or GBT_PARAMS))
     return ModelBundle(gbt.fit(matrix), codes, spec)
 
 
@@ -76,10 +78,20 @@ def score(bundle: ModelBundle | None, rows: DataFrame, keep: tuple[str, ...] = (
     return scored.select(*keep, p.alias("probability"), (p > F.lit(cutoff)).cast("int").alias("prediction"))
 
 
-def importance(bundle: ModelBundle) -> list[tuple[str, float]]:
-    """(feature, gain share) for every model feature; shares sum to 1."""
-    vec = bundle.model.featureImportances.toArray()
-    return [(name, float(vec[i])) for i, name in enumerate(bundle.spec.features)]
+def importance(spark: SparkSession, path: str, spec: FeatureSpec = CENSUS) -> DataFrame:
+    """``feature`` and ``importance`` of the model saved at ``path``: mean gain of a feature's splits.
+
+    A split's gain is the loss it removes, summed over the rows it divides. Shares add up to 1;
+    a feature without splits has 0.
+    """
+    nodes = spark.read.parquet(os.path.join(path, "model", "data")).select("nodeData.*")
+    gains = nodes.where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("at")).agg(
+        F.avg(F.col("gain") * F.col("rawCount")).alias("mean_gain"))
+    names = spark.range(1).select(F.posexplode(F.array(*map(F.lit, spec.features))).alias("at", "feature"))
+    gain = F.coalesce("mean_gain", F.lit(0.0))
+    total = gains.agg(F.sum("mean_gain")).scalar()
+    return names.join(gains, "at", "left").select("feature", F.coalesce(F.try_divide(gain, total), F.lit(0.0))
+                                                  .alias("importance"))
 
 
 def log_loss_by_round(bundle: ModelBundle, rows: DataFrame) -> list[tuple[int, float]]:

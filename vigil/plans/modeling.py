@@ -12,30 +12,35 @@ import hashlib
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators import evaluation, modeling
+from vigil.operators import evaluation, modeling, registry
+from vigil.plans.monitoring import drift_windows
 from vigil.plans.training import (ROW_KEY, SNAPSHOT_ROWS, next_version, reference_sample,
                                   split_census)
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, table_path
 from vigil.sources.workspace import checkpoint_root, new_workspace
 from vigil.spec import CENSUS, MODEL_NAME
 
+# Default time of the retraining job: a day of strong drift in the served traffic.
+RETRAIN_AS_OF = dt.datetime(2026, 6, 28, tzinfo=dt.timezone.utc)
 
-def _fingerprint(spark: SparkSession, base_dir: str, params: dict) -> str:
-    """A key of the census input files (path, size, modification time) and the parameters."""
-    files = (read_table(spark, base_dir, "census_raw")
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-             .distinct().collect())
-    token = json.dumps([sorted(tuple(str(v) for v in f) for f in files), params], sort_keys=True, default=str)
-    return hashlib.sha1(token.encode()).hexdigest()[:16]
 
+def _fingerprint(spark: SparkSession, base_dir: str, table: str, params: dict) -> str:
+    """A key of a table's files (path, size, modification time) and the parameters; reads no contents."""
+    files = (spark.read.format("binaryFile").load(table_path(base_dir, table))
+             .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    return hashlib.sha1(json.dumps([*files, params], sort_keys=True).encode()).hexdigest()[:16]
 
-def _model_dir(spark: SparkSession, base_dir: str) -> str:
-    return os.path.join(checkpoint_root(spark), "vigil", "models", _fingerprint(spark, base_dir, modeling.GBT_PARAMS))
+
+def _model_dir(spark: SparkSession, base_dir: str, table: str = "census_raw", name: str = "census") -> str:
+    settings = modeling.TREE_SETTINGS | modeling.GBT_PARAMS
+    return os.path.join(checkpoint_root(spark), "vigil", "models",
+                        f"{name}-{_fingerprint(spark, base_dir, table, settings)}")
 
 
 def splits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -52,35 +57,47 @@ def _saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _saved_or_fitted(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> modeling.ModelBundle:
+    """The model saved at ``path``, fitted on ``rows()`` and saved first where there is none.
+
+    A ``complete`` marker is written last, so a fit interrupted half way is never loaded.
+    """
+    if not _saved(spark, path):
+        modeling.fit(rows()).save(path)
+        spark.range(1).select(F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at")).write.mode(
+            "overwrite").parquet(os.path.join(path, "complete"))
+    return modeling.ModelBundle.load(spark, path)
+
+
 def trained_model(spark: SparkSession, base_dir: str) -> modeling.ModelBundle:
     """The classifier fitted on the train split, loaded if this input was fitted before.
 
     The fit is seeded, so refitting the same input with the same parameters gives the
-    same model; the saved copy only saves the time. A ``complete`` marker is written last,
-    so a fit interrupted half way is never loaded.
+    same model; the saved copy only saves the time.
     """
-    path = _model_dir(spark, base_dir)
-    if _saved(spark, path):
-        return modeling.ModelBundle.load(spark, path)
-    train, _ = splits(spark, base_dir)
-    bundle = modeling.fit(train)
-    bundle.save(path)
-    spark.range(1).select(F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at")).write.mode(
-        "overwrite").parquet(os.path.join(path, "complete"))
-    return modeling.ModelBundle.load(spark, path)
+    return _saved_or_fitted(spark, _model_dir(spark, base_dir), lambda: splits(spark, base_dir)[0])
 
 
-def run_train_income_model(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Fit, evaluate on the test split, and register the next Staging version.
+def version_model(spark: SparkSession, base_dir: str, version: int) -> modeling.ModelBundle:
+    """The stand-in for a registered version: the classifier fitted on that version's training snapshot."""
+    def snapshot() -> DataFrame:
+        rows = read_table(spark, base_dir, "reference_snapshot").where(F.col("model_version") == str(version))
+        if rows.isEmpty():
+            raise ValueError(f"version {version} has no training snapshot to fit a model on")
+        return rows.checkpoint(eager=True)
+
+    return _saved_or_fitted(spark, _model_dir(spark, base_dir, "reference_snapshot", f"version-{version}"), snapshot)
+
+
+def register_model(spark: SparkSession, base_dir: str, out_dir: str, bundle: modeling.ModelBundle,
+                   train: DataFrame, test: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Evaluate a fitted model on the test split and register it as the next Staging version.
 
     Writes under ``out_dir``: the model with its codes, a run record, the None and
     Staging registry events, the version's reference snapshot and the test log loss
-    per boosting round.
+    per boosting round. With ``as_of``, versions registered later aren't known yet.
     """
-    train, test = splits(spark, base_dir)
-    bundle = trained_model(spark, base_dir)
-    version_row = next_version(spark, base_dir).first()
-    version = int(version_row["version"])
+    version = int(next_version(spark, base_dir, as_of=as_of).first()["version"])
     run_id = uuid.uuid4().hex
     bundle.save(os.path.join(out_dir, "models", MODEL_NAME, str(version)))
 
@@ -123,6 +140,12 @@ def run_train_income_model(spark: SparkSession, base_dir: str, out_dir: str) ->
     return result
 
 
+def run_train_income_model(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Fit on the train split, evaluate on the test split, and register the next Staging version."""
+    bundle = trained_model(spark, base_dir)
+    return register_model(spark, base_dir, out_dir, bundle, *splits(spark, base_dir))
+
+
 def train_income_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the classifier, record the run and register it as the next Staging version."""
     return run_train_income_model(spark, base_dir, new_workspace(spark, "train"))
@@ -130,10 +153,9 @@ def train_income_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gain importance of each of the 14 model features, ranked (ties by name)."""
-    rows = modeling.importance(trained_model(spark, base_dir))
-    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
-    return spark.createDataFrame([(name, imp, i + 1) for i, (name, imp) in enumerate(ranked)],
-                                 "feature string, importance double, rank int")
+    trained_model(spark, base_dir)
+    order = Window.orderBy(F.desc("importance"), "feature")  # one row per model feature
+    return modeling.importance(spark, _model_dir(spark, base_dir)).withColumn("rank", F.row_number().over(order))
 
 
 def score_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,59 +181,52 @@ def log_loss_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(modeling.log_loss_by_round(bundle, test), "round int, log_loss double")
 
 
-def run_retrain_on_drift(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime | None = None,
-                         margin: float = 0.005) -> DataFrame:
-    """Close the loop: drift check, and on drift retrain, evaluate against Production, promote.
+def _auc(bundle: modeling.ModelBundle, rows: DataFrame) -> float | None:
+    scored = modeling.score(bundle, rows, keep=("id", CENSUS.label))
+    found = evaluation.roc_auc(scored, [], label=CENSUS.label, score="probability").first()
+    return found["auc"] if found else None
 
-    The daily check runs first (with its reports and alert). Only when it detects drift is
-    the classifier refitted on the census extract and registered as the next Staging
-    version; its test-split AUC is compared with the Production version's hold-out AUC,
-    and a gain of at least ``margin`` archives Production and promotes the new version, with
-    both events sharing one time. Registry events go to ``out_dir/stage_events``.
-    """
-    from vigil.plans.common import AS_OF
-    from vigil.plans.models import holdout_rows
-    from vigil.plans.monitoring import run_daily_drift_check
-    from vigil.operators import registry
 
-    as_of = as_of or AS_OF
-    check = run_daily_drift_check(spark, base_dir, os.path.join(out_dir, "drift"), as_of).first()
-    events = read_table(spark, base_dir, "stage_events")
-    current = registry.current_stages(events)
-    prod = registry.version_in_stage(current, MODEL_NAME, "Production").first()
-    prod_version = None if prod is None else int(prod["version"])
-    result = {"as_of": as_of, "drift_score": check["drift_score"], "drift_detected": check["drift_detected"],
-              "retrained": False, "candidate_version": None, "candidate_auc": None,
-              "production_version": None if prod_version is None else str(prod_version),
-              "production_auc": None, "improvement": None, "promoted": False}
-    if prod_version is not None:
-        scored = holdout_rows(spark, base_dir).where(
-            (F.col("model_name") == MODEL_NAME) & (F.col("model_version") == prod_version))
-        auc_row = evaluation.roc_auc(scored, []).first()
-        result["production_auc"] = None if auc_row is None else auc_row["auc"]
+def run_retrain_on_drift(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime = RETRAIN_AS_OF,
+                         margin: float = 0.005,
+                         fit: Callable[[DataFrame], modeling.ModelBundle] = modeling.fit) -> DataFrame:
+    """Close the loop at the UTC midnight ``as_of``: on drift retrain, compare with Production, promote.
+
+    Without drift nothing is fitted or written. With drift a new model is fitted on the census
+    extract as it stands and registered as the next Staging version. It and the Production
+    version's model score the same test split; a gain of at least ``margin`` archives Production
+    and promotes the candidate in one write to ``out_dir/stage_events``.
+    """
+    check = drift_windows(spark, base_dir, as_of, as_of)[1].first()
+    found = {"as_of": as_of, "production_version": check["reference_version"], "drift_score": check["drift_score"],
+             "drift_detected": check["drift_detected"], "retrained": False, "promoted": False}
     if check["drift_detected"]:
-        trained = run_train_income_model(spark, base_dir, os.path.join(out_dir, "train")).first()
-        result.update(retrained=True, candidate_version=str(trained["version"]), candidate_auc=trained["test_auc"])
-        baseline = result["production_auc"] if result["production_auc"] is not None else 0.0
-        gain = trained["test_auc"] - baseline if trained["test_auc"] is not None else None
-        result["improvement"] = gain
-        result["promoted"] = bool(gain is not None and gain >= margin)
-        if result["promoted"]:
-            stamp = dt.datetime.now(dt.timezone.utc)
-            next_id = spark.read.parquet(os.path.join(out_dir, "train", "stage_events")).agg(F.max("event_id")).first()[0]
-            rows = []
-            if prod_version is not None:
-                rows.append((next_id + 1, MODEL_NAME, prod_version, "Archived", prod["run_id"], stamp))
-            rows.append((next_id + 2, MODEL_NAME, int(trained["version"]), "Production", trained["run_id"], stamp))
-            spark.createDataFrame(rows, "event_id long, model_name string, version int, stage string, run_id string, "
-                                        "event_time timestamp").write.mode("append").parquet(
-                os.path.join(out_dir, "train", "stage_events"))
-    schema = ("as_of timestamp, drift_score double, drift_detected boolean, retrained boolean, "
-              "candidate_version string, candidate_auc double, production_version string, production_auc double, "
+        train, test = splits(spark, base_dir)
+        trained = register_model(spark, base_dir, out_dir, fit(train), train, test, as_of).first()
+        production = int(check["reference_version"])
+        old, new = _auc(version_model(spark, base_dir, production), test), trained["test_auc"]
+        gain = None if old is None or new is None else new - old
+        found |= {"retrained": True, "candidate_version": trained["version"], "test_rows": trained["test_rows"],
+                  "candidate_auc": new, "production_auc": old, "improvement": gain,
+                  "promoted": gain is not None and gain >= margin}
+        if found["promoted"]:
+            path = os.path.join(out_dir, "stage_events")
+            registry_now = registry.current_stages(read_table(spark, base_dir, "stage_events"), as_of)
+            decision = spark.createDataFrame([(MODEL_NAME, trained["version"], True)],
+                                             "model_name string, staging_version int, should_promote boolean")
+            runs = registry_now.select("model_name", "version", "run_id").unionByName(spark.createDataFrame(
+                [(MODEL_NAME, trained["version"], trained["run_id"])], "model_name string, version int, run_id string"))
+            last = spark.read.parquet(path).agg(F.max("event_id")).first()[0]
+            events = registry.promotion_events(decision, registry_now).join(runs, ["model_name", "version"])
+            events = events.select(
+                (F.lit(last) + F.when(F.col("stage") == "Archived", 1).otherwise(2)).cast("long").alias("event_id"),
+                "model_name", "version", "stage", "run_id", F.lit(dt.datetime.now(dt.timezone.utc)).alias("event_time"))
+            events.checkpoint(eager=True).coalesce(1).write.mode("append").parquet(path)
+    schema = ("as_of timestamp, production_version string, drift_score double, drift_detected boolean, "
+              "retrained boolean, candidate_version int, test_rows long, candidate_auc double, production_auc double, "
               "improvement double, promoted boolean")
-    return spark.createDataFrame([tuple(result[k] for k in (
-        "as_of", "drift_score", "drift_detected", "retrained", "candidate_version", "candidate_auc",
-        "production_version", "production_auc", "improvement", "promoted"))], schema)
+    rounded = {c: F.round(c, 6) for c in ("candidate_auc", "production_auc", "improvement")}
+    return spark.createDataFrame([found], schema).withColumns(rounded)
 
 
 def retrain_on_drift(spark: SparkSession, base_dir: str) -> DataFrame:

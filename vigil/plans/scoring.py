@@ -20,7 +20,8 @@ from vigil.operators import modeling, registry, requests
 from vigil.operators.logs import is_shadow
 from vigil.operators.running import default_buckets, running_totals
 from vigil.operators.shadow import divergence, shadow_pairs
-from vigil.plans.modeling import trained_model
+from vigil.plans.common import production_log
+from vigil.plans.modeling import trained_model, version_model
 from vigil.sources.tables import read_table
 from vigil.sources.workspace import new_workspace
 from vigil.spec import CENSUS, MODEL_NAME, REQUEST_FIELDS, SHADOW_PREFIX
@@ -150,8 +151,44 @@ def run_shadow_score_requests(spark: SparkSession, base_dir: str, out_dir: str,
 def shadow_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production and shadow scores of each accepted /shadow request, both logged.
 
-    The registry holds no model files for its versions here, so the classifier trained on
-    the census extract stands in for both the Production and the Staging version.
+    Production is served by the classifier trained on the census extract, as in
+    ``score_and_log_requests``; the Staging version by the one fitted on its training snapshot.
     """
-    bundle = trained_model(spark, base_dir)
-    return run_shadow_score_requests(spark, base_dir, new_workspace(spark, "shadow-score"), bundle, bundle)
+    staging = stage_version(spark, base_dir, "Staging").first()
+    shadow = None
+    if staging is not None:
+        try:
+            shadow = version_model(spark, base_dir, staging["version"])
+        except ValueError:
+            logger.warning("no shadow model; only Production answers", exc_info=True)
+    return run_shadow_score_requests(spark, base_dir, new_workspace(spark, "shadow-score"),
+                                     trained_model(spark, base_dir), shadow)
+
+
+def replay(rows: DataFrame, production: modeling.ModelBundle, candidate: modeling.ModelBundle) -> DataFrame:
+    """How many rows (unique ``id``) fall in each pair of classes of two models; four rows, empty pairs included."""
+    old, new = (modeling.score(model, rows).select("id", F.col("probability").alias(f"{name}_probability"),
+                                                   F.col("prediction").alias(f"{name}_prediction"))
+                for name, model in (("production", production), ("candidate", candidate)))
+    pair = ["production_prediction", "candidate_prediction"]
+    counts = old.join(new, "id").groupBy(*pair).agg(
+        F.count("*").alias("n"), F.avg(F.col("candidate_probability") - F.col("production_probability")).alias("mean_change"))
+    counts = counts.checkpoint(eager=True)
+    either = F.array(F.lit(0), F.lit(1))
+    pairs = rows.sparkSession.range(1).select(F.explode(either).alias(pair[0])).select(
+        pair[0], F.explode(either).alias(pair[1]))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return pairs.join(counts, pair, "left").select(
+        *pair, n.alias("predictions"), F.try_divide(n, counts.agg(F.sum("n")).scalar()).alias("share"), "mean_change")
+
+
+def replay_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which logged decisions the newest Staging version would change, before it is promoted."""
+    found = {stage: stage_version(spark, base_dir, stage).first() for stage in ("Production", "Staging")}
+    if None in found.values():
+        raise ValueError("replaying needs a Production and a Staging version")
+    production, candidate = (int(found[stage]["version"]) for stage in ("Production", "Staging"))
+    compared = replay(production_log(spark, base_dir).select("id", *CENSUS.monitored),
+                      version_model(spark, base_dir, production), version_model(spark, base_dir, candidate))
+    return compared.select(F.lit(production).alias("production_version"), F.lit(candidate).alias("candidate_version"),
+                           *compared.columns)

@@ -8,6 +8,7 @@ samples reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -222,9 +223,12 @@ def append_training_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_append_training_features(spark, base_dir, new_workspace(spark, "append-features"))
 
 
-def next_version(spark: SparkSession, base_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    """One row: 1 + the highest registered version of ``model_name`` (1 when none)."""
+def next_version(spark: SparkSession, base_dir: str, model_name: str = MODEL_NAME,
+                 as_of: dt.datetime | None = None) -> DataFrame:
+    """One row: 1 + the highest version of ``model_name`` registered by ``as_of`` (1 when none)."""
     events = read_table(spark, base_dir, "stage_events").where(F.col("model_name") == model_name)
+    if as_of is not None:
+        events = events.where(F.col("event_time") <= F.lit(as_of))
     return events.agg((F.coalesce(F.max("version"), F.lit(0)) + 1).cast("int").alias("version"))
 
 
