@@ -62,6 +62,21 @@ def test_documents_equal_brute_force(spark, sf0001):
         {r.doc_id: r.text for r in docs.collect()})
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    """Each copy resembles only the original (0.80), not the other copies (0.66)."""
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(10_000)}" for _ in range(500)]
+    texts = [original]
+    for copy in range(1000):
+        texts.append(list(original))
+        for i in range(11):
+            texts[-1][45 * i + rng.randrange(5, 40)] = f"edit{copy}-{i}"
+    rows = [(5000 - i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {4000}
+    assert [r.doc_id for r in found if r.kept] == [4000]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

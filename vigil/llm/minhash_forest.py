@@ -4,8 +4,11 @@ Documents with equal shingle sets count as one. The signature of each set is sor
 orders, each beginning at another of its hashes. Next to a document then stand those that share
 the longest prefix with it: one hash in sparse regions, many in regions where a passage is common
 to many documents, so the depth adapts to the region. Neighbours whose signatures agree enough are
-candidates, and full shingle sets confirm them. A candidate pair is left unconfirmed only where
-other links have already joined its two documents.
+candidates, and full shingle sets confirm them.
+
+Where many documents resemble each other, two similar ones can be parted by others in every order.
+A chain of candidates still leads from one to the other, so all documents that candidates connect
+form a region, and within it every pair is compared that links haven't joined yet.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ NEIGHBOURS = 3
 #: Agreeing hashes of a candidate pair. At a similarity of 0.75, 27 are expected and fewer
 #: than 13 come up once in some million pairs.
 LEAST_AGREEING = 13
+#: Documents of a large region that are compared with as many others in one task.
+BLOCK = 512
 #: Bits of the filter that spares most uninvolved texts the shuffle: at most 2 ** 18 rows of 64.
 FILTER_BITS = 1 << 24
 
@@ -159,6 +164,57 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def links_within(tile: pa.Table) -> pa.Table:
+    """Links (``a``, ``b``) that join all groups of similar documents in a tile of one region.
+
+    Tiles of two blocks compare documents of different blocks only. Documents near the middle of
+    the tile come first: they have the most links, and documents that these join are spared.
+    """
+    doc, block = (tile.column(c).to_numpy() for c in ("doc_id", "block"))
+    group = np.unique(tile.column("group").to_numpy(), return_inverse=True)[1]
+    key = np.frombuffer(b"".join(tile.column("signature").to_pylist()), ">u4").reshape(-1, HASHES).astype(np.uint32)
+    sets = [shingles(zlib.decompress(t).decode("utf-8", "surrogatepass")) for t in tile.column("text").to_pylist()]
+    size = np.array([len(s) for s in sets])
+    known, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(places, np.cumsum(size)[:-1])
+    usual = [values[np.argmax(n)] for values, n in (np.unique(c, return_counts=True) for c in key.T)]
+    across = block.min() != block.max()
+    waiting, holds, links = np.ones(len(doc), bool), np.zeros(len(known), bool), []
+    for x in np.argsort(-(key == usual).sum(axis=1), kind="stable"):
+        waiting[x] = False
+        others = np.flatnonzero(waiting & (group != group[x]) & ((block != block[x]) | (not across)))
+        others = others[(key[others] == key[x]).sum(axis=1) >= LEAST_AGREEING]
+        holds[sets[x]] = True
+        for y in others:
+            if group[y] != group[x]:
+                both = np.count_nonzero(holds[sets[y]])
+                if both and 100 * both >= SIMILAR_PERCENT * (size[x] + size[y] - both):
+                    links.append((doc[x], doc[y]))
+                    group[group == group[y]] = group[x]
+        holds[sets[x]] = False
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def links_in_regions(pairs: DataFrame, joined: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that are missing in ``joined`` between documents connected by candidate ``pairs``.
+
+    Regions that are one group already are left out. Large ones are cut into blocks, and each two
+    blocks meet in a tile of their own, so no task holds more than about two blocks.
+    """
+    members = stored(components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("region")).join(
+        joined.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left").withColumn(
+        "group", F.coalesce("group", "doc_id")), "regions")
+    open_regions = members.groupBy("region").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), (F.min("group") != F.max("group")).alias("apart")).where("apart")
+    tiles = (members.join(open_regions.drop("apart"), "region")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+             .join(signed.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id").join(texts, "doc_id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("region", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                     "block", "doc_id", "group", "signature", "text"))
+    return tiles.groupBy("region", "one", "two").applyInArrow(links_within, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -175,22 +231,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     involved = stored(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), "involved")
     texts = stored(texts_of(docs, involved), "candidate-texts")
-    # First each document's closest neighbour, then the pairs that this hasn't joined.
+    # First each document's closest neighbour, then all pairs of a region that this hasn't joined.
     closest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
-    ranked = stored(pairs.withColumn("nth", closest), "ranked")
-    joined = components(stored(confirmed(ranked.where("nth = 1"), texts), "links"))
-    group = [joined.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b")]
-    apart = (ranked.where("nth > 1").join(group[0], "a", "left").join(group[1], "b", "left")
-             .select("a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
-             .where("group_a != group_b"))
-    apart = stored(apart, "apart")
-    late = (confirmed(apart, texts).join(apart, ["a", "b"])
-            .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    merged = components(late)
-
-    of = (first.select("same", F.col("doc_id").alias("node")).join(joined, "node", "left")
-          .select("same", F.coalesce("component", "node").alias("node"))
-          .join(merged, "node", "left").select("same", F.coalesce("component", "node").alias("group")))
+    links = stored(confirmed(pairs.withColumn("nth", closest).where("nth = 1"), texts), "links")
+    more = stored(links_in_regions(pairs, components(links), first, texts), "links-in-regions")
+    joined = components(links.unionAll(more))
+
+    of = first.select("same", F.col("doc_id").alias("node")).join(joined, "node", "left").select(
+        "same", F.coalesce("component", "node").alias("group"))
     component = F.coalesce("group", "doc_id")
     return signed.join(of, "same", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
