@@ -10,7 +10,7 @@ texts; scoring covers all windows of every text.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.language_id import is_held_out, learning_rows
+from vigil.llm.storage import stored
 from vigil.sources.tables import read_table
 
 WINDOW = 32
@@ -58,7 +59,7 @@ def sections(text: str | None) -> Iterator[list[str]]:
 def windows(words: np.ndarray) -> np.ndarray:
     """Overlapping windows of word numbers, one per row; 0 fills the last."""
     n = max(1, -(-(len(words) - OVERLAP) // STRIDE))
-    padded = np.zeros(n * STRIDE + OVERLAP, np.int64)
+    padded = np.zeros(n * STRIDE + OVERLAP, np.int32)
     padded[:len(words)] = words
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
@@ -176,16 +177,18 @@ def new_weights(rng: np.random.Generator) -> Weights:
     return w
 
 
-def _numbered_windows(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct words, all windows by word number (from 1), and each window's text."""
-    words = [w for text in texts for w in sections(text)]
-    owner = [i for i, text in enumerate(texts) for _ in sections(text)]
-    numbers, distinct = pd.factorize(np.array([x for w in words for x in w], object))
-    cuts = np.cumsum([0, *map(len, words)])
-    rows = [windows(numbers[a:b] + 1) for a, b in zip(cuts, cuts[1:])]
-    if not rows:
-        return [], np.zeros((0, WINDOW), np.int64), np.zeros(0, np.int64)
-    return list(distinct), np.concatenate(rows), np.repeat(owner, [len(r) for r in rows])
+def _numbered_windows(texts: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words, all windows by word number (from 1), and each window's text.
+
+    Only distinct words stay in memory as strings.
+    """
+    numbers: dict[str, int] = {}
+    rows, owner = [np.zeros((0, WINDOW), np.int32)], []
+    for i, text in enumerate(texts):
+        for words in sections(text):
+            rows.append(np.array(windows(np.array([numbers.setdefault(w, len(numbers) + 1) for w in words]))))
+            owner += [i] * len(rows[-1])
+    return list(numbers), np.concatenate(rows), np.array(owner, np.int64)
 
 
 def window_logits(w: Weights, distinct: list[str], rows: np.ndarray) -> np.ndarray:
@@ -194,7 +197,7 @@ def window_logits(w: Weights, distinct: list[str], rows: np.ndarray) -> np.ndarr
     return np.concatenate([forward(w, inputs, rows[i:i + 4096]) for i in range(0, len(rows), 4096)])
 
 
-def fit(texts: list[str], labels: list[int], seed: int = 5) -> Weights | None:
+def fit(texts: Iterable[str], labels: list[int], seed: int = 5) -> Weights | None:
     """Train on labelled texts; None if they don't hold both labels.
 
     At first any windows of a text are shown under its label, later its two worst ones only. A
@@ -208,7 +211,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 5) -> Weights | None:
     distinct, rows, owner = _numbered_windows(texts)
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
-    scale = rng.random(len(texts)) < 0.2
+    scale = rng.random(len(labels)) < 0.2
     learn = np.flatnonzero(~scale[owner])
     step = 0
     for epoch in range(EPOCHS):
@@ -268,11 +271,18 @@ def score_texts(w: Weights | None, texts: list[str | None]) -> np.ndarray:
 
 
 def learning_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of a bounded, repeatable sample of each class."""
-    both = docs.select("doc_id", "text").where(F.length("text").between(1, LEARN_CHARS)).join(
-        labels.select("doc_id", "toxic"), "doc_id")
-    pick = lambda toxic, n: both.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(n)
-    return pick(1, LEARN_TOXIC).unionAll(pick(0, LEARN_CLEAN)).select("text", "toxic")
+    """``text`` and ``toxic`` of a bounded, repeatable sample of each class.
+
+    Ids are drawn first, so only the texts drawn leave their partitions. Of texts that share an
+    id one counts.
+    """
+    usable = F.length("text").between(1, LEARN_CHARS)
+    ids = docs.where(usable).select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id").distinct()
+    pick = lambda toxic, n: ids.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    drawn = stored(pick(1, LEARN_TOXIC).unionAll(pick(0, LEARN_CLEAN)), "drawn-ids")
+    # At most LEARN_TOXIC + LEARN_CLEAN ids.
+    return docs.select("doc_id", "text").where(usable).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.min("text").alias("text")).select("text", "toxic")
 
 
 def score(docs: DataFrame, model: Weights | None) -> DataFrame:
@@ -289,8 +299,8 @@ def score(docs: DataFrame, model: Weights | None) -> DataFrame:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Weights | None:
-    sample = learning_sample(docs, labels).toPandas()  # at most LEARN_TOXIC + LEARN_CLEAN texts
-    return fit(sample["text"].tolist(), sample["toxic"].tolist())
+    sample = learning_sample(docs, labels).orderBy(F.xxhash64("text"), "text").toArrow()  # a bounded number of texts
+    return fit((text.as_py() for text in sample["text"]), sample["toxic"].to_pylist())
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
