@@ -52,3 +52,11 @@ def test_codes_in_code_point_order_and_unseen(spark):
     enc = {r.id: r.workclass for r in features.encode_categories(rows, features.fit_category_codes(df, ["workclass"]),
                                                                   ["workclass"]).collect()}
     assert enc == {1: 1, 2: -1, 3: -1}
+
+
+def test_one_large_vocabulary_is_numbered_by_many_tasks(spark):
+    values = [f"https://example.org/{i:05d}" for i in range(3000)]
+    df = spark.createDataFrame([(v, "same") for v in values], "a string, b string").repartition(5)
+    codes = features.fit_category_codes(df, ["a", "b"]).collect()
+    assert {r.value: r.code for r in codes if r.column == "a"} == {v: i for i, v in enumerate(values)}
+    assert [(r.value, r.code) for r in codes if r.column == "b"] == [("same", 0)]

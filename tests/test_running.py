@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators.running import rank_by_uniform, running_totals
+from vigil.operators.running import _group_quantile_buckets, rank_by_uniform, running_totals
 
 
 def _rows(n=500, seed=7):
@@ -57,3 +57,17 @@ def test_balanced_global_running_sum_with_a_burst(spark):
     out = running_totals(df, [], "v", {"cum": F.lit(1)}, ties=["id"], buckets=16, balanced=True)
     got = sorted((r["v"], r["id"], r["cum"]) for r in out.collect())
     assert [c for _, _, c in got] == list(range(1, len(rows) + 1))
+
+
+def test_balanced_groups_spread_crowded_keys(spark):
+    """Most keys lie near 0, where ranges of equal width would put them all into one bucket."""
+    rows = [(g, (i / 4000) ** 20, i % 3) for g in ("a", "b") for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, x double, n int")
+    got = running_totals(df, ["g"], "x", {"upto": F.col("n")}, ties=["n"], buckets=16, balanced=True).collect()
+    total, expected = {"a": 0, "b": 0}, {}
+    for g, x, n in sorted(rows):
+        total[g] += n
+        expected[g, x, n] = total[g]
+    assert {(r.g, r.x, r.n): r.upto for r in got} == expected
+    sizes = _group_quantile_buckets(df, ["g"], "x", 16).groupBy("g", "_rt_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < 400

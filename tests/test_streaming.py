@@ -69,25 +69,45 @@ def test_stream_drift_equal_history(spark, sf001):
     assert normalise(got.collect()) == normalise(monitoring.drift_history(spark, sf001).collect())
 
 
-def test_scoring_stream_logs_each_request_once(spark, sf0001):
+def test_lower_log_ids_that_arrive_late_correct_the_divergence(spark):
+    root = tempfile.mkdtemp(prefix="vigil-pairs-")
+    path = os.path.join(root, "tables", "inference_log.parquet")
+    rows = [[(5, "19", "a", 1), (6, "shadow-v20", "a", 0), (7, "19", "b", 1), (8, "19", "c", None), (9, "shadow-v20", "c", 1)],
+            [(5, "19", "a", 1), (10, "shadow-v20", "b", 1), (11, "19", None, 1)],
+            [(1, "19", "a", 0), (12, "shadow-v20", "b", 0)]]
+    for batch, expected in zip(rows, [(1, 1), (2, 1), (2, 0)]):
+        table = spark.createDataFrame(batch, "id long, model_version string, request_id string, prediction int")
+        table.coalesce(1).write.mode("append").parquet(path)
+        found = predictions.run_shadow_divergence(spark, os.path.join(root, "tables"), os.path.join(root, "out")).first()
+        assert (found.total_requests, found.divergent) == expected
+
+
+def test_scoring_stream_equals_batch_in_any_order(spark, sf0001, monkeypatch):
+    """Late files bring both new requests and earlier deliveries of requests logged weeks before."""
+    from vigil.operators import modeling
     from vigil.plans import scoring
+    from vigil.plans.modeling import splits
     from vigil.streaming import scoring as stream_scoring
 
+    model = modeling.fit(splits(spark, sf0001)[0], params=modeling.GBT_PARAMS | {"maxIter": 3, "maxDepth": 3})
+    for module in (scoring, stream_scoring):
+        monkeypatch.setattr(module, "trained_model", lambda *_: model)
     root = tempfile.mkdtemp(prefix="vigil-score-")
     live, out = os.path.join(root, "tables"), os.path.join(root, "out")
-    for name in ("stage_events", "census_raw"):
-        read_table(spark, sf0001, name).write.parquet(os.path.join(live, f"{name}.parquet"))
-    requests_table = read_table(spark, sf0001, "prediction_requests")
-    stamps = requests_table.select(F.unix_micros("received_at").alias("t"))
-    cut = stamps.approxQuantile("t", [0.5], 0.0)[0]
+    read_table(spark, sf0001, "stage_events").write.parquet(os.path.join(live, "stage_events.parquet"))
+    sent = read_table(spark, sf0001, "prediction_requests")
     t = F.unix_micros("received_at")
+    cut = sent.select(t.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    again = F.pmod(F.xxhash64("request_id"), F.lit(10))
+    earlier = sent.where((t > cut) & (again == 0)).withColumn("received_at", F.expr("received_at - interval 40 days"))
     path = os.path.join(live, "prediction_requests.parquet")
-    requests_table.where(t <= cut).coalesce(1).write.parquet(path)
-    stream_scoring.run_stream_score_and_log(spark, live, out)
+    sent.where(t > cut).coalesce(1).write.parquet(path)
+    first = stream_scoring.run_stream_score_and_log(spark, live, out).count()
     time.sleep(0.05)
-    requests_table.where(t > cut).coalesce(1).write.mode("append").parquet(path)
+    sent.where((t <= cut) | (again == 1)).unionByName(earlier).coalesce(1).write.mode("append").parquet(path)
     streamed = stream_scoring.run_stream_score_and_log(spark, live, out)
     batch = scoring.score_and_log(spark, live)
-    assert streamed.count() == streamed.select("request_id").distinct().count()
-    key = ["request_id", "timestamp", "model_version", "prediction", "prediction_proba", "income_label"]
-    assert normalise(streamed.select(*key).collect()) == normalise(batch.select(*key).collect())
+    assert earlier.count() and 0 < first < streamed.count()
+    assert normalise(streamed.collect()) == normalise(batch.select(*streamed.columns).collect())
+    logged = spark.read.parquet(out + "/inference_log")  # plain repeats weren't logged again
+    assert logged.count() == streamed.count() + logged.groupBy("request_id").count().where("count > 1").count()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.text import clean_category, coerce_int, strip_edges
+from vigil.sources.workspace import materialize
 from vigil.spec import CENSUS, FeatureSpec
 
 
@@ -75,14 +76,21 @@ def conform(df: DataFrame, spec: FeatureSpec = CENSUS, keep: Sequence[str] = ())
 def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, value, code): each column's distinct values numbered from 0 in code-point order.
 
-    The window runs per column over that column's vocabulary (its distinct values),
-    which is the size of the code table itself, not of the data.
+    Values are cut into ranges by column and value, numbered within their range and moved up by the
+    sizes of the ranges before it, so even one column's vocabulary is spread over many tasks.
     """
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                       for c in columns])
     vocab = df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy(F.col("value").cast("binary"))
-    return vocab.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    order = F.col("value").cast("binary")
+    # Ranges come from a sample, so they are stored before anything depends on them.
+    ranged = materialize(vocab.repartitionByRange("column", order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy("column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("column", "_range").agg(F.count("*").alias("_n")).select(
+        "column", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("column", "_range").orderBy(order))
+    return ranged.withColumn("_place", place).join(starts, ["column", "_range"]).select(
+        "column", "value", (F.col("_start") + F.col("_place") - 1).cast("int").alias("code"))
 
 
 def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],

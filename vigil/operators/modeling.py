@@ -9,6 +9,7 @@ in any batch, and training and serving cannot disagree on encodings.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -78,6 +79,20 @@ def score(bundle: ModelBundle | None, rows: DataFrame, keep: tuple[str, ...] = (
     return scored.select(*keep, p.alias("probability"), (p > F.lit(cutoff)).cast("int").alias("prediction"))
 
 
+def score_by_rounds(bundle: ModelBundle, rows: DataFrame, rounds: Sequence[int], keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """``keep``, ``rounds`` and ``probability``: every row scored by the model after each number of rounds.
+
+    A tree's leaf values are added up in boosting order, so each row passes through each tree once.
+    """
+    trees, weights = bundle.model.trees, bundle.model.treeWeights
+    scored = design_matrix(rows, bundle.codes, bundle.spec, keep=keep)
+    for i, tree in enumerate(trees[:max(rounds)]):
+        scored = tree.setPredictionCol(f"_tree{i}").transform(scored)
+    margin = lambda n: sum((F.col(f"_tree{i}") * weights[i] for i in range(1, min(n, len(trees)))), F.col("_tree0") * weights[0])
+    cells = F.array(*(F.struct(F.lit(n).alias("rounds"), (1 / (1 + F.exp(-2 * margin(n)))).alias("probability")) for n in rounds))
+    return scored.select(*keep, F.inline(cells))
+
+
 def importance(spark: SparkSession, path: str, spec: FeatureSpec = CENSUS) -> DataFrame:
     """``feature`` and ``importance`` of the model saved at ``path``: mean gain of a feature's splits.
 

@@ -23,6 +23,7 @@ _HI = "_rt_hi"
 _BMIN = "_rt_bmin"
 _NEXT_B = "_rt_next_bmin"
 _G = "_rt_group"
+_EDGES = "_rt_edges"
 
 
 def _bucket_expr(order: Column, buckets: int, uniform: bool) -> Column:
@@ -48,6 +49,14 @@ def _quantile_buckets(data: DataFrame, order_col: str, buckets: int) -> DataFram
         data.withColumn(order_col, F.col(order_col).cast("double"))).withColumn(_B, F.col(_B).cast("int"))
 
 
+def _group_quantile_buckets(data: DataFrame, groups: list[str], order_col: str, buckets: int) -> DataFrame:
+    """Buckets between approximate quantiles of each group's own keys: one short array per group."""
+    shares = F.array(*(F.lit(i / buckets) for i in range(1, buckets)))
+    edges = data.groupBy(*groups).agg(F.percentile_approx(F.col(order_col).cast("double"), shares, 20 * buckets).alias(_EDGES))
+    below = F.size(F.filter(_EDGES, lambda edge: edge < F.col(order_col)))
+    return data.join(edges, groups).withColumn(_B, F.greatest(below, F.lit(0))).drop(_EDGES)
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sums: dict[str, str | Column], *, ties: Sequence[str] = (),
                    next_value: str | None = None, buckets: int = 64,
@@ -58,9 +67,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if given, names a column holding the order value of the following row in the group
     (null on the last row). ``order_col`` must be numeric. Buckets are equal-width over
     each group's range by default; with ``uniform`` the key is a draw in [0, 1) and
-    buckets are fixed intervals; with ``balanced`` (no groups only) bucket edges are
-    approximate quantiles of the key, so a burst of equal-ish keys cannot pile onto one
-    task. The quantile cut points are one small list of ``buckets`` values.
+    buckets are fixed intervals; with ``balanced`` bucket edges are approximate quantiles
+    of each group's keys, so a burst of equal-ish keys cannot pile onto one task. The
+    quantile cut points are one small list of ``buckets`` values per group.
     """
     groups = list(group_cols)
     data = df
@@ -73,6 +82,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if balanced and not group_cols:
         data = _quantile_buckets(data, order_col, buckets)
         uniform = True
+    elif balanced:
+        data = _group_quantile_buckets(data, groups, order_col, buckets)
+        uniform = True
     elif not uniform and not group_cols:
         data = data.withColumns({_LO: data.agg(F.min(order)).scalar(), _HI: data.agg(F.max(order)).scalar()})
     elif not uniform:

@@ -63,6 +63,13 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], seed: int =
     return out.drop("_u", "_rank", "n", "t", "test_offset", "train_offset")
 
 
+def stratified_folds(df: DataFrame, label: str, key: Sequence[str], folds: int, seed: int = 42) -> DataFrame:
+    """Add ``fold`` (0 to folds - 1), seeded; folds differ by at most one row in each value of ``label``."""
+    drawn = df.withColumn("_u", uniform(seed, "fold", *key))
+    ranked = rank_by_uniform(drawn, [label], "_u", list(key), rank_col="_rank")
+    return ranked.withColumn("fold", F.pmod("_rank", F.lit(folds)).cast("int")).drop("_u", "_rank")
+
+
 def sample_without_replacement(df: DataFrame, n: int, key: Sequence[str], seed: int = 42,
                                salt: str = "sample") -> DataFrame:
     """Exactly min(n, rows) rows, seeded: the n smallest draws of ``key`` (a bounded top-n)."""

@@ -1,15 +1,14 @@
 """Streaming request scoring: validate, score and log each request once, across restarts.
 
-Each micro-batch keeps the earliest delivery per request id, skips ids that earlier
-batches already logged on nearby event dates, scores the accepted rest with the model loaded when
-the run starts, and replaces its own ``batch_id`` partitions of the log (by event
-date) and of the quarantine table. A failed or replayed batch therefore rewrites
-exactly its own output, and the checkpoint resumes after the last committed batch.
+The stream's state keeps the earliest delivery of every request id, as the batch job does, however far
+apart its deliveries arrive. A micro-batch scores the requests whose earliest delivery is among its own
+rows and replaces its own ``batch_id`` partitions of the log (by event date) and of the quarantine table.
+So a failed or replayed batch rewrites exactly its own output, and the checkpoint resumes after the last
+committed batch. When an earlier delivery arrives late, its row supersedes the logged one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +21,25 @@ from vigil.plans.modeling import trained_model
 from vigil.plans.scoring import LOG_COLUMNS, score_requests, stage_version
 from vigil.sources.workspace import new_workspace
 from vigil.spec import REQUEST_FIELDS
-from vigil.streaming.io import read_stream, read_versions, run_to_end, write_batch
+from vigil.streaming.io import latest, read_stream, run_to_end, write_batch
 
 
-HORIZON_DAYS = 1
+def earliest_deliveries(stream: DataFrame) -> DataFrame:
+    """The earliest delivery of each request id that a micro-batch touches, and whether it is ``new`` there.
 
+    Of equal deliveries the one that arrived first stays, so a plain repeat is not new. State holds one
+    delivery per request id.
+    """
+    arrived = stream.withColumn("arrived", F.current_timestamp())  # one time for each micro-batch
+    first = F.min(F.struct("received_at", "endpoint", "body", "arrived"))
+    return arrived.groupBy("request_id").agg(first.alias("first"), F.max("arrived").alias("touched")).select(
+        "request_id", "first.received_at", "first.endpoint", "first.body",
+        (F.col("first.arrived") == F.col("touched")).alias("new"))
 
-def _seen(spark: SparkSession, path: str, batch_id: int, dates: tuple) -> DataFrame | None:
-    """Request ids stored by earlier batches on event dates near this batch's.
 
-    Repeat deliveries of a request arrive within hours of each other, so only the log
-    partitions within a day of the batch's dates are read (partition pruning), and the
-    cost per micro-batch does not grow with the whole log.
-    """
-    stored = read_versions(spark, path)
-    if stored is None or dates[0] is None:
-        return None
-    lo = dates[0] - dt.timedelta(days=HORIZON_DAYS)
-    hi = dates[1] + dt.timedelta(days=HORIZON_DAYS)
-    return stored.where((F.col("batch_id") < batch_id) & F.col("event_date").between(lo, hi)).select("request_id")
+def logged_requests(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The log's rows, each request id once, by its earliest delivery."""
+    return latest(spark, log_path, ["request_id"], LOG_COLUMNS[1:])
 
 
 def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
@@ -51,32 +50,23 @@ def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, m
         raise RuntimeError("no Production version to score with")
     version = F.lit(str(row["version"]))
     log_path = os.path.join(out_dir, "inference_log")
-    quarantine_path = os.path.join(out_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validate_requests(requests.first_delivery(batch)).checkpoint(eager=True)
-        dates = tuple(checked.agg(F.min(utc_date("received_at")), F.max(utc_date("received_at"))).first())
+        checked = requests.validate_requests(batch.where("new").drop("new")).checkpoint(eager=True)
         accepted = checked.where("accepted").select("request_id", "received_at", "endpoint", *REQUEST_FIELDS)
         rejected = checked.where(~F.col("accepted")).select(
             "request_id", "received_at", "endpoint", "reasons", "body", utc_date("received_at").alias("event_date"))
-        seen = _seen(spark, log_path, batch_id, dates)
-        if seen is not None:
-            accepted = accepted.join(seen, "request_id", "left_anti")
         scored = score_requests(bundle, accepted, version)
         numbered = running_totals(scored.withColumn("_t", F.unix_micros("timestamp")), [], "_t", {"_n": F.lit(1)},
                                   ties=["request_id"], buckets=default_buckets(spark), balanced=True)
         out = (numbered.withColumn("id", (F.lit(batch_id).cast("long") * (1 << 32) + F.col("_n")).cast("long"))
                .drop("_t", "_n").withColumn("event_date", utc_date("timestamp")))
         write_batch(out, log_path, batch_id, partitions=["event_date"])
-        seen_q = _seen(spark, quarantine_path, batch_id, dates)
-        if seen_q is not None:
-            rejected = rejected.join(seen_q, "request_id", "left_anti")
-        write_batch(rejected, quarantine_path, batch_id, partitions=["event_date"])
-
-    run_to_end(read_stream(spark, base_dir, "prediction_requests", max_files), os.path.join(out_dir, "ck"),
-               on_batch, output_mode="append")
-    logged = read_versions(spark, log_path)
-    return logged.select(*LOG_COLUMNS)
+        write_batch(rejected, os.path.join(out_dir, "quarantine"), batch_id, partitions=["event_date"])
+
+    run_to_end(earliest_deliveries(read_stream(spark, base_dir, "prediction_requests", max_files)),
+               os.path.join(out_dir, "ck"), on_batch)
+    return logged_requests(spark, log_path).select(*LOG_COLUMNS)
 
 
 def stream_score_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
