@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
@@ -62,10 +62,9 @@ def near_words(words: DataFrame) -> DataFrame:
     letters or their last m - m // 2 are equal. Pairs that meet more than once are listed once.
     """
     parts = alphabet_parts(words)
-    letters = F.array_join(F.array_sort(F.split("word", "")), "")
+    letters = F.array_join(F.sort_array(F.split("word", "")), "")
     signatures = F.array(*(F.translate(letters, "".join(changed), "") for changed in combinations(parts, CHANGED)))
     size = F.char_length("word")
-    half = F.floor(F.col("shorter") / 2).cast("int")
     sides = F.array(F.expr("substring(word, 1, shorter div 2)"),
                     F.expr("substring(word, -(shorter - shorter div 2), shorter - shorter div 2)"))
     keyed = (words.select("word", "n", signatures.alias("signatures"),
@@ -74,14 +73,12 @@ def near_words(words: DataFrame) -> DataFrame:
              .select("word", "n", "shorter", "side", "kept", F.posexplode("signatures").alias("parts", "signature"))
              .select(F.xxhash64("shorter", "side", "kept", "parts", "signature").alias("key"), "word", "n",
                      (size == F.col("shorter")).alias("is_shorter")))
-    other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"),
-                         F.col("is_shorter").alias("near_is_shorter"))
-    met = (F.col("word") < F.col("near")) & (F.col("is_shorter") | F.col("near_is_shorter"))
-    pairs = keyed.join(other, "key").where(met & (F.levenshtein("word", "near", 1) == 1))
-    return pairs.select(F.explode(F.array(
-        F.struct("word", "near", "near_n"),
-        F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))).alias("pair")
-    ).select("pair.*").distinct()
+    a, b = keyed.alias("a"), keyed.alias("b")  # without renaming, both sides share one shuffle
+    met = (F.col("a.word") < F.col("b.word")) & (F.col("a.is_shorter") | F.col("b.is_shorter"))
+    pair = lambda x, y: F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"),
+                                 F.col(f"{y}.n").alias("near_n"))
+    return (a.join(b, F.col("a.key") == F.col("b.key")).where(met & (F.levenshtein("a.word", "b.word", 1) == 1))
+            .select(F.explode(F.array(pair("a", "b"), pair("b", "a"))).alias("pair")).select("pair.*").distinct())
 
 
 def follow(forms: DataFrame) -> DataFrame:
