@@ -27,7 +27,7 @@ from vigil.sources.tables import read_table
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Distinct words whose ids a Python worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
