@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -13,6 +14,7 @@ from vigil.plans import dashboards, monitoring, serving
 from vigil.sources.tables import read_table
 from vigil.streaming import monitoring as stream_monitoring
 from vigil.streaming import predictions, telemetry
+from vigil.streaming.io import merge_dates, merged_dates
 
 
 def restart_run(runner, spark, sf001):
@@ -69,6 +71,21 @@ def test_stream_drift_equal_history(spark, sf001):
     assert normalise(got.collect()) == normalise(monitoring.drift_history(spark, sf001).collect())
 
 
+def test_merged_dates_hold_one_state_and_survive_replays(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="vigil-merged-"), "counts")
+    days = [dt.date(2026, 7, 1), dt.date(2026, 7, 2)]
+    batches = [[(days[0], "a", 1), (days[1], "a", 1)], [(days[0], "a", 2), (days[0], "b", 1)],
+               [(days[0], "b", 4)], [(days[0], "b", 5), (days[1], "c", 1)]]
+    state = {}
+    for number, rows in enumerate(batches):
+        state |= {row[:2]: row[2] for row in rows}
+        for _ in range(2):  # every batch is replayed once
+            merge_dates(spark, spark.createDataFrame(rows, "d date, key string, n long"), path, number, ["key"])
+            assert {(r.d, r.key): r.n for r in merged_dates(spark, path).collect()} == state
+    assert len(os.listdir(os.path.join(path, f"d={days[0]}"))) == 2
+    assert merged_dates(spark, path, F.col("d") == days[1]).count() == 2
+
+
 def test_lower_log_ids_that_arrive_late_correct_the_divergence(spark):
     root = tempfile.mkdtemp(prefix="vigil-pairs-")
     path = os.path.join(root, "tables", "inference_log.parquet")

@@ -129,3 +129,38 @@ def p_value(test: pd.Series, stat: pd.Series, n: pd.Series, m: pd.Series, dof: p
         if name in ("ks", "chi_square", "z_test") and not any(math.isnan(v) for v in args):
             out[i] = drift_p_value(name, *args)
     return pd.Series(out).where(~np.isnan(out), None)
+
+
+def exact_ks_p(stat: float, n: int, m: int) -> float:
+    """Share of all orders of ``n`` and ``m`` distinct values whose KS statistic is at least ``stat``.
+
+    Values are drawn one by one in random order; ``alive[i]`` is the chance that ``i`` of the drawn ones
+    belong to the smaller side while the gap between the two shares drawn has stayed below ``stat``. What
+    leaves that band adds up to the p-value, so small p-values keep their precision.
+    """
+    n, m = sorted((int(n), int(m)))
+    total, reach = n + m, round(stat * n * m)
+    if reach <= 0:
+        return 1.0
+    taken = np.arange(n + 2, dtype="float64")
+    alive = np.zeros(n + 2)
+    alive[0], low, high, p = 1.0, 0, 0, 0.0
+    for drawn in range(total):
+        now = alive[low:high + 1] / (total - drawn)
+        small = now * (n - taken[low:high + 1])
+        alive[low:high + 1] = now * (m - drawn + taken[low:high + 1])
+        alive[high + 1] = 0.0
+        alive[low + 1:high + 2] += small
+        first = max(low, (n * (drawn + 1) - reach) // total + 1)
+        last = min(high + 1, n, -((-n * (drawn + 1) - reach) // total) - 1)
+        p += alive[low:first].sum() + alive[last + 1:high + 2].sum()
+        if first > last:
+            break
+        low, high = first, last
+    return min(1.0, float(p))
+
+
+@F.pandas_udf(T.DoubleType())
+def small_sample_ks_p(stat: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+    """Vectorised ``exact_ks_p``; null where the statistic is null."""
+    return _map(exact_ks_p, stat, n, m)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import features, quality, sampling
+from vigil.operators.repair import repair
 from vigil.plans.common import MODEL_NAME
 from vigil.sources.tables import SCHEMAS, read_table, table_path
 from vigil.sources.workspace import new_workspace
@@ -71,6 +72,26 @@ def ingest_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ingest_census(spark, base_dir, new_workspace(spark, "ingest"))
 
 
+def run_repair_census(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write usable rows to ``census_repaired`` and the rest, with problems, to ``census_quarantine``.
+
+    Both replace earlier ones. Returns the rows of both, read back.
+    """
+    rows = repair(ingested_census(spark, base_dir))
+    usable, barred = os.path.join(out_dir, "census_repaired"), os.path.join(out_dir, "census_quarantine")
+    rows.where("accepted").drop("accepted", "problems").write.mode("overwrite").parquet(usable)
+    rows.where("not accepted").drop("accepted").write.mode("overwrite").parquet(barred)
+    read = lambda path, *absent: spark.read.schema(rows.drop(*absent).schema).parquet(path)
+    good = read(usable, "accepted", "problems").withColumns(
+        {"accepted": F.lit(True), "problems": F.array().cast("array<string>")})
+    return good.unionByName(read(barred, "accepted").withColumn("accepted", F.lit(False))).select(*rows.columns)
+
+
+def repair_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingested rows repaired where possible, and why the others can't be used."""
+    return run_repair_census(spark, base_dir, new_workspace(spark, "repair"))
+
+
 def census_class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and share (3 places) of each income value in the ingested table."""
     labelled = ingested_census(spark, base_dir)

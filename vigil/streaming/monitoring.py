@@ -2,8 +2,8 @@
 
 The stream keeps, in checkpointed state, the ids it has seen (replays count once)
 and the count of every (day, column, value) of production traffic, plus rows per
-day. Each micro-batch emits the counts it changed; ``foreachBatch`` stores them as
-a versioned table partitioned by date, recomputes the 7-day windows those days belong
+day. Each micro-batch emits the counts it changed; ``foreachBatch`` merges them
+into a table that holds each date whole, recomputes the 7-day windows those days belong
 to from the current counts of the nearby dates only, and stores the new summaries, so a backfill arriving days late
 corrects the windows it falls in. Detected windows raise one alert per window and
 verdict.
@@ -23,7 +23,7 @@ from vigil.plans.common import HISTORY_FIRST, HISTORY_LAST, WINDOW_DAYS
 from vigil.plans.monitoring import COLUMNS, NUMERIC, ROWS, SUMMARY_COLUMNS, alert_rows, windows_from_daily
 from vigil.sources import sinks
 from vigil.sources.workspace import new_workspace
-from vigil.streaming.io import latest, read_stream, read_versions, run_to_end, write_batch
+from vigil.streaming.io import latest, merge_dates, merged_dates, read_stream, read_versions, run_to_end, write_batch
 
 COUNT_KEYS = ["day", "column", "value", "num"]
 
@@ -50,7 +50,7 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("d", utc_date("day")).checkpoint(eager=True)
-        write_batch(batch, counts_path, batch_id, partitions=["d"])
+        merge_dates(spark, batch, counts_path, batch_id, COUNT_KEYS)
         changed_days = batch.select("day").distinct()
         affected = changed_days.select(F.explode(F.sequence(
             F.col("day") + F.expr("INTERVAL 1 DAY"), F.col("day") + F.make_dt_interval(F.lit(days)),
@@ -62,7 +62,7 @@ def run_stream_drift(spark: SparkSession, base_dir: str, out_dir: str, first: dt
             lo, hi = batch.agg(F.min("d"), F.max("d")).first()
             if lo is not None:
                 nearby = F.col("d").between(lo - dt.timedelta(days=days), hi + dt.timedelta(days=days))
-        current = latest(spark, counts_path, COUNT_KEYS, ["n"], where=nearby)
+        current = merged_dates(spark, counts_path, nearby)
         daily = current.where(F.col("column") != ROWS)
         daily_rows = current.where(F.col("column") == ROWS).select("day", "n")
         table, summary = windows_from_daily(spark, base_dir, daily, daily_rows, first, last, days, only=affected,
