@@ -38,3 +38,22 @@ def test_without_labels_of_both_kinds(spark):
     assert all(r.is_secret for r in secrets.scan(docs).collect())
     assert secrets.scan(docs.limit(0)).count() == 0
     assert secrets.redact(docs.limit(0), secrets.scan(docs.limit(0))).count() == 0
+
+
+def test_named_values_of_any_length_and_signs(spark):
+    """All credentials are made up for this test."""
+    rng = random.Random(5)
+    pick = lambda chars, k: "".join(rng.choices(chars, k=k))
+    secret = lambda: pick("abcdefghijkmnpqrstuvwxyzABCDEFGH", rng.randint(5, 20)) + pick("23456789", 1) + pick("&!#%", 1)
+    docs = [f'{name} = "{secret()}"\nnext' for name in ("password", "api_key", "client_secret") for _ in range(60)]
+    docs += [f"{name}: {value} more" for name in ("password", "secret", "token") for value in
+             ("always", "null", "required", "being", "kept", "True", "your_password", "getpass()", "${TOKEN}")] * 3
+    caught = ['password = "Tr0ub4dor&3"', 'secret = "correcthorsebatterystaple"', "{'db_password': 'it is 4 words'}"]
+    left = ["The secret: always be kind.", "password = getpass.getpass()", "author: Someone Else", "password = null",
+            "token == 2026-01-01", 'password = ""', "the passwords:", "Tr0ub4dor&3 alone"]
+    rows = [(None if i % 7 == 0 else i, text, "src") for i, text in enumerate(docs + caught + left)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    clean = {r.text for r in secrets.redact(table, secrets.scan(table)).collect()}
+    assert {'password = "[secret]"', 'secret = "[secret]"', "{'db_password': '[secret]'}"} <= clean
+    assert set(left) <= clean and not set(caught) & clean
+    assert not set(docs[:180]) & clean and set(docs[180:]) <= clean

@@ -1,9 +1,10 @@
 """Licenses of documents, from their own notices or from the nearest directory above.
 
-Lines that speak of a license are compared with notice templates by the cosine of sparse TF-IDF
-vectors. A document that consists mostly of such lines is a license file and speaks for its
-directory; documents without a notice of their own take the license of the nearest directory above
-them that has one. All of it runs as DataFrame operations.
+Notices are compared with templates by the cosine of sparse TF-IDF vectors: single lines that speak of
+a license, whole paragraphs, and all such paragraphs of a document together, as in a license file. A
+document that is mostly notice, or named like a license file, speaks for its directory; documents
+without a notice of their own take the license of the nearest directory above them that has one. All
+of it runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,8 +18,47 @@ from vigil.llm.storage import stored
 from vigil.sources.tables import read_table
 
 SIMILAR = 0.5
+#: Identifiers that files name in an SPDX line; those of one license share its name here.
+SPDX = {name: (name,) for name in (
+    "Apache-2.0", "MIT", "BSD-3-Clause", "BSD-2-Clause", "ISC", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+    "CC0-1.0", "Unlicense")} | {name: (name, f"{name}-only", f"{name}-or-later") for name in (
+        "GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0")}
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General "
+        "Public License as published by the Free Software Foundation, either version {1} of the License, or (at your "
+        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        "GNU {0}General Public License for more details.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+#: Standard headers and license texts, by SPDX identifier.
+TEXTS = (
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+                   "governing permissions and limitations under the License."),
+    ("GPL-3.0", _GNU.format("", "3")), ("GPL-2.0", _GNU.format("", "2")), ("AGPL-3.0", _GNU.format("Affero ", "3")),
+    ("LGPL-3.0", _GNU.format("Lesser ", "3")), ("LGPL-2.1", _GNU.format("Lesser ", "2.1")),
+    ("BSD-2-Clause", _BSD), ("BSD-3-Clause", f"{_BSD} 3. {_BSD_NAMES}"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+)
 #: Notices as projects write them, by SPDX identifier.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -38,7 +78,12 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
-_NOTICE = r"(?i)licen[cs]e|copyright|spdx|public domain"
+TEMPLATES = NOTICES + TEXTS + tuple(
+    (name, f"SPDX-License-Identifier: {written}") for name, all_written in SPDX.items() for written in all_written)
+_NOTICE = (r"(?i)licen[cs]e|copyright|spdx|public domain|permission is hereby|permission to use, copy|redistributions? (and use|of|in)\b"
+           r"|neither the name of")
+
+_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
 def _terms(c: Column | str) -> Column:
@@ -87,14 +132,21 @@ def licenses(docs: DataFrame) -> DataFrame:
     neither; rows that repeat an id are one document.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(_NOTICE))
-    spoken = stored(docs.where(F.col("text").rlike(_NOTICE)).select(
-        "doc_id", "path", F.regexp_count(text, F.lit(r"\S+")).alias("words"), F.explode(lines).alias("notice")), "notices")
+    speaking = lambda parts: F.filter(parts, lambda part: part.rlike(_NOTICE))
+    size = lambda c: F.regexp_count(c, F.lit(r"\S+"))
+    # A paragraph ends at a line without letters or digits, so comment signs don't join paragraphs.
+    said = docs.where(F.col("text").rlike(_NOTICE)).select(
+        "doc_id", "path", size(text).alias("words"), speaking(F.split(text, r"\r?\n")).alias("lines"),
+        speaking(F.split(text, r"\n(?:[^\p{L}\p{N}\n]*\n)+")).alias("paragraphs"))
+    whole = F.array_join("paragraphs", "\n")
+    spoken = stored(said.select("doc_id", "path", "words", F.explode(F.array_distinct(
+        F.concat("lines", "paragraphs", F.array(whole)))).alias("notice")), "notices")
     own = (spoken.join(match_notices(spoken), "notice").groupBy("doc_id").agg(
         F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"), F.min("path").alias("path"),
-        F.sum(F.regexp_count("notice", F.lit(r"\S+"))).alias("said"), F.min("words").alias("words")))
+        F.max(size(F.col("notice"))).alias("said"), F.min("words").alias("words")))
     own = stored(own.select(F.col("doc_id").alias("of"), "path", "best.license", (-F.col("best.c")).alias("cosine"),
-                            (2 * F.col("said") >= F.col("words")).alias("is_file")), "own-licenses")
+                            ((2 * F.col("said") >= F.col("words")) | F.coalesce(F.col("path").rlike(_FILE), F.lit(False))
+                             ).alias("is_file")), "own-licenses")
     votes = own.where("is_file and path is not null").groupBy(
         F.element_at(_above(F.col("path")), -1).alias("directory"), F.col("license").alias("theirs")).count()
     directories = votes.groupBy("directory").agg(

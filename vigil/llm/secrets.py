@@ -1,8 +1,8 @@
 """Secrets in texts, told from harmless strings by a random forest.
 
-Candidates are long runs of letters, digits and key signs that hold a digit. The forest judges
-their length, changes of character class, coverage by ordinary words, the path of the document and
-the neighbouring words, and is trained from labelled findings. Where nobody has labelled any,
+Candidates are long runs of letters, digits and key signs that hold a digit, and whatever is assigned
+to the name of a credential. The forest judges their length, changes of character class, coverage by
+ordinary words, the path of the document and the neighbouring words, and is trained from labelled findings. Where nobody has labelled any,
 ``seed_labels`` labels those whose format or name leaves no doubt, and the forest carries over to
 the rest. All of it runs as DataFrame operations.
 """
@@ -13,13 +13,20 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
 from vigil.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A credential's name and the sign that assigns its value.
+NAMED = (r"(?i:passw(?:or)?d|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|secret[_ -]?key|credential|auth)s?(?![A-Za-z])"
+         r"[\w-]{0,40}+[\"']?+[ \t]*+[:=]{1,3}+[ \t]*+[\"']?+")
+_RUN = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A named value: a whole run, else all up to the closing quote, else all up to a space or separator.
+_VALUE = (rf"(?:{_RUN}(?![^\s\"',;.:&<)\]}}])|(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')"
+          r"|[^\s\"',;&]*[^\s\"',;&.:)\]}])")
+CANDIDATE = rf"{NAMED}{_VALUE}|(?<![A-Za-z0-9+/_-]){_RUN}"
 #: Characters kept of the text before and after a candidate.
 BEFORE, AFTER = 48, 24
 THRESHOLD = 0.5
@@ -28,32 +35,46 @@ REDACTED = "[secret]"
 LEARN = 10_000
 #: A word counts as ordinary once it stands near this many candidates.
 ORDINARY = 5
-_CREDENTIAL = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|credential|auth)[\w-]*[\"']?\s*[:=]+\s*[\"']?$"
 _ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^sk_live_[A-Za-z0-9]{16,}$|^xox[abprs]-[A-Za-z0-9-]{10,}$"
 _HARMLESS = r"^[0-9-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+#: Assigned values that stand for a secret or fetch it: keywords, masks, references and calls.
+_STAND_IN = (r"(?i)^(null|none|nil|true|false|undefined|required|optional|string|str|change_?me|x+|\*+|\.+|your[\w -]*"
+             r"|[<$%{].*|[\w.]+[(\[].*|(os|process|env|config|self|settings)\..*)$")
 _HARMLESS_NAME = r"(?i)(commit|sha\d*|md5|checksum|digest|revision|uuid|isbn)[\"']?\s*[:= ]+\s*[\"']?$"
 
 
+def _value(match: Column) -> Column:
+    return F.regexp_replace(match, f"^{NAMED}(?=.)", "")
+
+
 def findings(docs: DataFrame) -> DataFrame:
-    """One row for each candidate: ``doc_id``, ``path``, ``nth``, ``found``, ``before`` and ``after``.
+    """One row for each candidate: ``doc_id``, ``path``, ``of_text``, ``nth``, ``found``, ``before`` and ``after``.
 
-    Null and empty texts have none; repeated candidates are rows of their own. Only ``doc_id``,
-    ``text`` and ``path`` are read.
+    ``of_text`` is a hash of the text that holds it. Null and empty texts have none; repeated candidates
+    are rows of their own. Only ``doc_id``, ``text`` and ``path`` are read.
     """
-    around = docs.select("doc_id", "path", F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("all"), "text").where(
+    around = docs.select("doc_id", "path", F.xxhash64("text").alias("of_text"),
+                         F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("all"), "text").where(
         F.size("all") > 0).withColumn("rest", F.split("text", CANDIDATE, -1)).drop("text")
-    each = F.transform("all", lambda found, i: F.struct(
-        i.alias("nth"), found.alias("found"), F.substring(F.get("rest", i), -BEFORE, BEFORE).alias("before"),
+    name = lambda match: F.substring(match, F.lit(1), F.length(match) - F.length(_value(match)))
+    each = F.transform("all", lambda match, i: F.struct(
+        i.alias("nth"), _value(match).alias("found"),
+        F.substring(F.concat(F.substring(F.get("rest", i), -BEFORE, BEFORE), name(match)), -BEFORE, BEFORE).alias("before"),
         F.substring(F.get("rest", i + 1), 1, AFTER).alias("after")))
-    return around.select("doc_id", "path", F.inline(each))
+    return around.select("doc_id", "path", "of_text", F.inline(each))
 
 
 def seed_labels(found: DataFrame) -> DataFrame:
-    """Add ``label``: 1 for issued formats and named credentials, 0 for numbers, UUIDs and digests, else null."""
-    named = F.col("before").rlike(_CREDENTIAL)
-    return found.withColumn("label", F.when(F.col("found").rlike(_ISSUED), 1.0)
-                            .when(F.col("found").rlike(_HARMLESS) | F.col("before").rlike(_HARMLESS_NAME), 0.0)
-                            .when(named, 1.0))
+    """Add ``label``: 1 for issued formats and named credentials; 0 for numbers, UUIDs, digests, stand-ins and prose.
+
+    Bare named values of letters alone are labelled only where more prose follows; the forest judges the rest.
+    """
+    value = F.col("found")
+    prose = value.rlike(r"^\p{L}+$") & F.col("after").rlike(r"^[,;]? \p{L}")
+    quoted = F.col("before").rlike("[\"']$")
+    return found.withColumn("label", F.when(value.rlike(_ISSUED), 1.0)
+                            .when(value.rlike(_HARMLESS) | F.col("before").rlike(_HARMLESS_NAME) | value.rlike(_STAND_IN), 0.0)
+                            .when(F.col("before").rlike(f"{NAMED}$"), F.when(prose, 0.0).when(value.rlike("[^A-Za-z]") | quoted, 1.0)))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -75,10 +96,14 @@ def with_features(found: DataFrame) -> DataFrame:
         F.coalesce(F.col("path").rlike("(?i)test|example|sample|fixture|doc").cast("double"), F.lit(0.0)).alias("sample_path"),
         F.coalesce(F.regexp_count("path", F.lit("/")).cast("double"), F.lit(0.0)).alias("depth"),
         F.col("before").rlike("[:=]\\s*[\"']?$").cast("double").alias("assigned"),
+        F.col("before").rlike(f"{NAMED}$").cast("double").alias("named"),
+        F.col("before").rlike("[\"']$").cast("double").alias("quoted"),
+        F.col("found").rlike(_STAND_IN).cast("double").alias("stand_in"),
         F.concat(F.slice(F.reverse(words("before", "<")), 1, 3), F.slice(words("after", ">"), 1, 1)).alias("near"))
 
 
-NUMBERS = ["size", "digits", "capitals", "changes", "variety", "coverage", "sample_path", "depth", "assigned"]
+NUMBERS = ["size", "digits", "capitals", "changes", "variety", "coverage", "sample_path", "depth", "assigned",
+           "named", "quoted", "stand_in"]
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
@@ -109,21 +134,26 @@ def scan(docs: DataFrame) -> DataFrame:
         scored = found.withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "path", "nth", "found", "before", "after", "score",
+    return scored.select("doc_id", "path", "of_text", "nth", "found", "before", "after", "score",
                          (F.col("score") >= THRESHOLD).alias("is_secret"))
 
 
 def redact(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; all other columns and rows stay.
 
-    Only texts that hold a candidate are joined with their findings.
+    A string judged secret once is replaced wherever it is a candidate in that text. Texts are matched by
+    their hash, so rows without an id and repeated ids are redacted too. Only texts that hold a candidate
+    are joined with their findings.
     """
-    secrets = scanned.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_sort(F.collect_set("found"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
+    secrets = scanned.where("is_secret").groupBy(F.col("of_text").alias("_text")).agg(F.collect_set("found").alias("_secrets"))
     holds = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    text = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
-                       lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    changed = docs.where(holds).join(secrets, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text)
+    rest = F.split("text", CANDIDATE, -1)
+    clean = lambda match: F.when(F.array_contains("_secrets", _value(match)), F.concat(
+        F.substring(match, F.lit(1), F.length(match) - F.length(_value(match))), F.lit(REDACTED))).otherwise(match)
+    pieces = F.zip_with(rest, F.regexp_extract_all("text", F.lit(CANDIDATE), 0),
+                        lambda between, match: F.concat(between, F.coalesce(clean(match), F.lit(""))))
+    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    changed = docs.where(holds).join(secrets, F.xxhash64("text") == F.col("_text"), "left").withColumn("text", text)
     return docs.where(~holds).unionByName(changed.select(*docs.columns))
 
 
