@@ -62,7 +62,7 @@ def test_gate_fails_where_the_input_is_missing(spark):
 
 def test_requests_are_logged_once_and_rejects_quarantined(spark, sf0001, monkeypatch):
     model = modeling.fit(splits(spark, sf0001)[0], params=modeling.GBT_PARAMS | {"maxIter": 2, "maxDepth": 2})
-    monkeypatch.setattr(scoring, "trained_model", lambda *_: model)
+    monkeypatch.setattr(scoring, "version_model", lambda *_: model)
     out = tempfile.mkdtemp(prefix="logged-")
     verdicts = {r.request_id: r for r in serving.quarantine_requests(spark, sf0001).collect()}
     for _ in range(2):  # a rerun adds nothing

@@ -107,8 +107,7 @@ def test_scoring_stream_equals_batch_in_any_order(spark, sf0001, monkeypatch):
     from vigil.streaming import scoring as stream_scoring
 
     model = modeling.fit(splits(spark, sf0001)[0], params=modeling.GBT_PARAMS | {"maxIter": 3, "maxDepth": 3})
-    for module in (scoring, stream_scoring):
-        monkeypatch.setattr(module, "trained_model", lambda *_: model)
+    monkeypatch.setattr(scoring, "version_model", lambda *_: model)
     root = tempfile.mkdtemp(prefix="vigil-score-")
     live, out = os.path.join(root, "tables"), os.path.join(root, "out")
     read_table(spark, sf0001, "stage_events").write.parquet(os.path.join(live, "stage_events.parquet"))

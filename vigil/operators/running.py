@@ -127,3 +127,9 @@ def rank_by_uniform(df: DataFrame, group_cols: Sequence[str], u_col: str,
     return running_totals(df, group_cols, u_col, {rank_col: F.lit(1)}, ties=ties,
                           buckets=buckets, uniform=True).withColumn(
         rank_col, F.col(rank_col).cast("long"))
+
+
+def slices(df: DataFrame, group_cols: Sequence[str], order_col: str, size: int, out: str) -> DataFrame:
+    """Add ``out``: each group's rows in order of ``order_col``, cut into slices of ``size`` rows from 0."""
+    placed = running_totals(df, group_cols, order_col, {out: F.lit(1)}, balanced=True)
+    return placed.withColumn(out, F.floor((F.col(out) - 1) / size))

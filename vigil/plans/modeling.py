@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators import evaluation, modeling, registry
+from vigil.operators import evaluation, explanations, modeling, registry
 from vigil.plans.monitoring import drift_windows
 from vigil.plans.training import (ROW_KEY, SNAPSHOT_ROWS, next_version, reference_sample,
                                   split_census)
@@ -57,15 +57,17 @@ def _saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _saved_or_fitted(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> modeling.ModelBundle:
-    """The model saved at ``path``, fitted on ``rows()`` and saved first where there is none.
+def _save(spark: SparkSession, bundle: modeling.ModelBundle, path: str) -> None:
+    """Save a model; a ``complete`` marker is written last, so one saved half way is never loaded."""
+    bundle.save(path)
+    spark.range(1).select(F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at")).write.mode(
+        "overwrite").parquet(os.path.join(path, "complete"))
 
-    A ``complete`` marker is written last, so a fit interrupted half way is never loaded.
-    """
+
+def _saved_or_fitted(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> modeling.ModelBundle:
+    """The model saved at ``path``, fitted on ``rows()`` and saved first where there is none."""
     if not _saved(spark, path):
-        modeling.fit(rows()).save(path)
-        spark.range(1).select(F.lit(dt.datetime.now(dt.timezone.utc)).alias("saved_at")).write.mode(
-            "overwrite").parquet(os.path.join(path, "complete"))
+        _save(spark, modeling.fit(rows()), path)
     return modeling.ModelBundle.load(spark, path)
 
 
@@ -78,8 +80,19 @@ def trained_model(spark: SparkSession, base_dir: str) -> modeling.ModelBundle:
     return _saved_or_fitted(spark, _model_dir(spark, base_dir), lambda: splits(spark, base_dir)[0])
 
 
-def version_model(spark: SparkSession, base_dir: str, version: int) -> modeling.ModelBundle:
-    """The stand-in for a registered version: the classifier fitted on that version's training snapshot."""
+def registered_model_path(out_dir: str, version: int) -> str:
+    return os.path.join(out_dir, "models", MODEL_NAME, str(version))
+
+
+def version_model(spark: SparkSession, base_dir: str, version: int, out_dir: str | None = None) -> modeling.ModelBundle:
+    """The one model of a registered version, whichever job asks for it.
+
+    It is the model saved under ``out_dir`` when the version was registered there. Versions without a saved
+    model have a stand-in: the classifier fitted on the version's training snapshot.
+    """
+    if out_dir is not None and _saved(spark, registered_model_path(out_dir, version)):
+        return modeling.ModelBundle.load(spark, registered_model_path(out_dir, version))
+
     def snapshot() -> DataFrame:
         rows = read_table(spark, base_dir, "reference_snapshot").where(F.col("model_version") == str(version))
         if rows.isEmpty():
@@ -99,7 +112,7 @@ def register_model(spark: SparkSession, base_dir: str, out_dir: str, bundle: mod
     """
     version = int(next_version(spark, base_dir, as_of=as_of).first()["version"])
     run_id = uuid.uuid4().hex
-    bundle.save(os.path.join(out_dir, "models", MODEL_NAME, str(version)))
+    _save(spark, bundle, registered_model_path(out_dir, version))
 
     scored = modeling.score(bundle, test, keep=("id", CENSUS.label)).withColumnRenamed(CENSUS.label, "label")
     scored = scored.checkpoint(eager=True)
@@ -166,6 +179,12 @@ def score_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", CENSUS.label, "probability", "prediction")
 
 
+def explain_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the log-odds of every test row's probability."""
+    bundle = trained_model(spark, base_dir)
+    return explanations.explain(bundle, _model_dir(spark, base_dir), splits(spark, base_dir)[1])
+
+
 def evaluate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split metrics for each value of every categorical feature, and for the whole split."""
     bundle = trained_model(spark, base_dir)
@@ -181,7 +200,28 @@ def log_loss_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(modeling.log_loss_by_round(bundle, test), "round int, log_loss double")
 
 
-def _auc(bundle: modeling.ModelBundle, rows: DataFrame) -> float | None:
+def promote_trained(spark: SparkSession, base_dir: str, out_dir: str, version: int, run_id: str,
+                    as_of: dt.datetime | None = None) -> None:
+    """Archive the Production version and promote ``version``, registered under ``out_dir``, in one write.
+
+    With ``as_of``, the version then in Production is the one that gives way.
+    """
+    path = os.path.join(out_dir, "stage_events")
+    registry_now = registry.current_stages(read_table(spark, base_dir, "stage_events"), as_of)
+    decision = spark.createDataFrame([(MODEL_NAME, version, True)],
+                                     "model_name string, staging_version int, should_promote boolean")
+    runs = registry_now.select("model_name", "version", "run_id").unionByName(spark.createDataFrame(
+        [(MODEL_NAME, version, run_id)], "model_name string, version int, run_id string"))
+    last = spark.read.parquet(path).agg(F.max("event_id").alias("id"), F.max("event_time").alias("time")).first()
+    events = registry.promotion_events(decision, registry_now).join(runs, ["model_name", "version"])
+    events = events.select(
+        (F.lit(last["id"]) + F.when(F.col("stage") == "Archived", 1).otherwise(2)).cast("long").alias("event_id"),
+        "model_name", "version", "stage", "run_id",
+        F.greatest(F.lit(dt.datetime.now(dt.timezone.utc)), F.lit(last["time"])).alias("event_time"))
+    events.checkpoint(eager=True).coalesce(1).write.mode("append").parquet(path)
+
+
+def auc_on(bundle: modeling.ModelBundle, rows: DataFrame) -> float | None:
     scored = modeling.score(bundle, rows, keep=("id", CENSUS.label))
     found = evaluation.roc_auc(scored, [], label=CENSUS.label, score="probability").first()
     return found["auc"] if found else None
@@ -204,24 +244,13 @@ def run_retrain_on_drift(spark: SparkSession, base_dir: str, out_dir: str, as_of
         train, test = splits(spark, base_dir)
         trained = register_model(spark, base_dir, out_dir, fit(train), train, test, as_of).first()
         production = int(check["reference_version"])
-        old, new = _auc(version_model(spark, base_dir, production), test), trained["test_auc"]
+        old, new = auc_on(version_model(spark, base_dir, production, out_dir), test), trained["test_auc"]
         gain = None if old is None or new is None else new - old
         found |= {"retrained": True, "candidate_version": trained["version"], "test_rows": trained["test_rows"],
                   "candidate_auc": new, "production_auc": old, "improvement": gain,
                   "promoted": gain is not None and gain >= margin}
         if found["promoted"]:
-            path = os.path.join(out_dir, "stage_events")
-            registry_now = registry.current_stages(read_table(spark, base_dir, "stage_events"), as_of)
-            decision = spark.createDataFrame([(MODEL_NAME, trained["version"], True)],
-                                             "model_name string, staging_version int, should_promote boolean")
-            runs = registry_now.select("model_name", "version", "run_id").unionByName(spark.createDataFrame(
-                [(MODEL_NAME, trained["version"], trained["run_id"])], "model_name string, version int, run_id string"))
-            last = spark.read.parquet(path).agg(F.max("event_id")).first()[0]
-            events = registry.promotion_events(decision, registry_now).join(runs, ["model_name", "version"])
-            events = events.select(
-                (F.lit(last) + F.when(F.col("stage") == "Archived", 1).otherwise(2)).cast("long").alias("event_id"),
-                "model_name", "version", "stage", "run_id", F.lit(dt.datetime.now(dt.timezone.utc)).alias("event_time"))
-            events.checkpoint(eager=True).coalesce(1).write.mode("append").parquet(path)
+            promote_trained(spark, base_dir, out_dir, trained["version"], trained["run_id"], as_of)
     schema = ("as_of timestamp, production_version string, drift_score double, drift_detected boolean, "
               "retrained boolean, candidate_version int, test_rows long, candidate_auc double, production_auc double, "
               "improvement double, promoted boolean")

@@ -21,7 +21,7 @@ from vigil.operators.logs import is_shadow
 from vigil.operators.running import default_buckets, running_totals
 from vigil.operators.shadow import divergence, shadow_pairs
 from vigil.plans.common import production_log
-from vigil.plans.modeling import trained_model, version_model
+from vigil.plans.modeling import version_model
 from vigil.sources.tables import read_table
 from vigil.sources.workspace import new_workspace
 from vigil.spec import CENSUS, MODEL_NAME, REQUEST_FIELDS, SHADOW_PREFIX
@@ -32,10 +32,26 @@ LOG_COLUMNS = ["request_id", "timestamp", *CENSUS.monitored, "prediction", "pred
                "income_label"]
 
 
-def stage_version(spark: SparkSession, base_dir: str, stage: str, model_name: str = MODEL_NAME) -> DataFrame:
-    """Zero or one row: the highest version of ``model_name`` now in ``stage``."""
-    current = registry.current_stages(read_table(spark, base_dir, "stage_events"))
-    return registry.version_in_stage(current, model_name, stage).select("version")
+def stage_version(spark: SparkSession, base_dir: str, stage: str, out_dir: str | None = None) -> int | None:
+    """The highest version of the classifier now in ``stage``.
+
+    Events that jobs have written under ``out_dir`` count along with the registry's.
+    """
+    events = read_table(spark, base_dir, "stage_events")
+    written = None if out_dir is None else _stored(spark, os.path.join(out_dir, "stage_events"))
+    if written is not None:
+        events = events.unionByName(written)
+    found = registry.version_in_stage(registry.current_stages(events), MODEL_NAME, stage).first()
+    return found and int(found["version"])
+
+
+def production_model(spark: SparkSession, base_dir: str,
+                     out_dir: str | None = None) -> tuple[int, modeling.ModelBundle]:
+    """The classifier's version in Production and its model; having none is an error."""
+    version = stage_version(spark, base_dir, "Production", out_dir)
+    if version is None:
+        raise RuntimeError("no Production version to score with")
+    return version, version_model(spark, base_dir, version, out_dir)
 
 
 def accepted_requests(spark: SparkSession, base_dir: str, endpoint: str | None = None) -> DataFrame:
@@ -57,15 +73,10 @@ def score_requests(bundle: modeling.ModelBundle, rows: DataFrame, version: F.Col
         F.when(F.col("prediction") == 1, ">50K").otherwise("<=50K").alias("income_label"))
 
 
-def _production_version(spark: SparkSession, base_dir: str) -> F.Column:
-    v = stage_version(spark, base_dir, "Production").select(F.col("version").cast("string")).scalar()
-    return F.when(v.isNull(), F.raise_error(F.lit("no Production version to score with"))).otherwise(v)
-
-
-def score_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_and_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted requests scored by the Production model (one row per request id)."""
-    bundle = trained_model(spark, base_dir)
-    return score_requests(bundle, accepted_requests(spark, base_dir), _production_version(spark, base_dir))
+    version, bundle = production_model(spark, base_dir, out_dir)
+    return score_requests(bundle, accepted_requests(spark, base_dir), F.lit(str(version)))
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -105,8 +116,11 @@ def quarantine(spark: SparkSession, base_dir: str, path: str) -> None:
 
 
 def run_score_and_log_requests(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Score, append to ``out_dir/inference_log`` and quarantine rejects; return the logged rows."""
-    scored = score_and_log(spark, base_dir).checkpoint(eager=True)
+    """Score, append to ``out_dir/inference_log`` and quarantine rejects; return the logged rows.
+
+    A version that was registered and promoted under ``out_dir`` serves from its saved model.
+    """
+    scored = score_and_log(spark, base_dir, out_dir).checkpoint(eager=True)
     log_path = os.path.join(out_dir, "inference_log")
     append_to_log(scored, log_path)
     quarantine(spark, base_dir, os.path.join(out_dir, "quarantine"))
@@ -130,14 +144,17 @@ def run_shadow_score_requests(spark: SparkSession, base_dir: str, out_dir: str,
     rows = accepted_requests(spark, base_dir, endpoint="/shadow").checkpoint(eager=True)
     log_path = os.path.join(out_dir, "inference_log")
     columns = ["request_id", "role", "model_version", "prediction", "prediction_proba"]
-    served = score_requests(production, rows, _production_version(spark, base_dir)).checkpoint(eager=True)
+    serving = stage_version(spark, base_dir, "Production", out_dir)
+    if serving is None:
+        raise RuntimeError("no Production version to score with")
+    served = score_requests(production, rows, F.lit(str(serving))).checkpoint(eager=True)
     append_to_log(served, log_path)
     answer = served.withColumn("role", F.lit("production")).select(*columns)
-    staging = stage_version(spark, base_dir, "Staging").first()
+    staging = stage_version(spark, base_dir, "Staging", out_dir)
     if shadow is None or staging is None:
         return answer
     try:
-        version = F.lit(f"{SHADOW_PREFIX}v{staging['version']}")
+        version = F.lit(f"{SHADOW_PREFIX}v{staging}")
         compared = score_requests(shadow, rows, version).checkpoint(eager=True)
         append_to_log(compared, log_path)
         counters = divergence(shadow_pairs(spark.read.parquet(log_path)))
@@ -149,20 +166,16 @@ def run_shadow_score_requests(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def shadow_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Production and shadow scores of each accepted /shadow request, both logged.
-
-    Production is served by the classifier trained on the census extract, as in
-    ``score_and_log_requests``; the Staging version by the one fitted on its training snapshot.
-    """
-    staging = stage_version(spark, base_dir, "Staging").first()
+    """Production and shadow scores of each accepted /shadow request, both logged."""
+    staging = stage_version(spark, base_dir, "Staging")
     shadow = None
     if staging is not None:
         try:
-            shadow = version_model(spark, base_dir, staging["version"])
+            shadow = version_model(spark, base_dir, staging)
         except ValueError:
             logger.warning("no shadow model; only Production answers", exc_info=True)
     return run_shadow_score_requests(spark, base_dir, new_workspace(spark, "shadow-score"),
-                                     trained_model(spark, base_dir), shadow)
+                                     production_model(spark, base_dir)[1], shadow)
 
 
 def replay(rows: DataFrame, production: modeling.ModelBundle, candidate: modeling.ModelBundle) -> DataFrame:
@@ -184,10 +197,9 @@ def replay(rows: DataFrame, production: modeling.ModelBundle, candidate: modelin
 
 def replay_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which logged decisions the newest Staging version would change, before it is promoted."""
-    found = {stage: stage_version(spark, base_dir, stage).first() for stage in ("Production", "Staging")}
-    if None in found.values():
+    production, candidate = (stage_version(spark, base_dir, stage) for stage in ("Production", "Staging"))
+    if production is None or candidate is None:
         raise ValueError("replaying needs a Production and a Staging version")
-    production, candidate = (int(found[stage]["version"]) for stage in ("Production", "Staging"))
     compared = replay(production_log(spark, base_dir).select("id", *CENSUS.monitored),
                       version_model(spark, base_dir, production), version_model(spark, base_dir, candidate))
     return compared.select(F.lit(production).alias("production_version"), F.lit(candidate).alias("candidate_version"),

@@ -183,9 +183,9 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_census(spark, base_dir).groupBy("split", "income").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def run_featurize_census(spark: SparkSession, base_dir: str, out_dir: str, seed: int = SEED) -> DataFrame:
+def write_splits(split: DataFrame, out_dir: str) -> DataFrame:
     """Write features_train and features_test (and both splits without id) and return them read back."""
-    split = split_census(spark, base_dir, seed).drop(*ROW_KEY)
+    spark = split.sparkSession
     staged = os.path.join(out_dir, "splits")
     split.write.mode("overwrite").partitionBy("split").parquet(staged)
     both = spark.read.parquet(staged)
@@ -198,6 +198,11 @@ def run_featurize_census(spark: SparkSession, base_dir: str, out_dir: str, seed:
     return out.select("split", "id", *CENSUS.raw_order)
 
 
+def run_featurize_census(spark: SparkSession, base_dir: str, out_dir: str, seed: int = SEED) -> DataFrame:
+    """Split the cleaned rows and write both splits as feature tables; return them read back."""
+    return write_splits(split_census(spark, base_dir, seed).drop(*ROW_KEY), out_dir)
+
+
 def featurize_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned census rows split 80/20 by income, numbered per split, as feature tables."""
     return run_featurize_census(spark, base_dir, new_workspace(spark, "featurize"))

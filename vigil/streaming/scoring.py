@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from vigil.functions.time import utc_date
 from vigil.operators import requests
 from vigil.operators.running import default_buckets, running_totals
-from vigil.plans.modeling import trained_model
-from vigil.plans.scoring import LOG_COLUMNS, score_requests, stage_version
+from vigil.plans.scoring import LOG_COLUMNS, production_model, score_requests
 from vigil.sources.workspace import new_workspace
 from vigil.spec import REQUEST_FIELDS
 from vigil.streaming.io import latest, read_stream, run_to_end, write_batch
@@ -44,11 +43,8 @@ def logged_requests(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 def run_stream_score_and_log(spark: SparkSession, base_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the scoring stream to the end of its input; return the logged rows."""
-    bundle = trained_model(spark, base_dir)
-    row = stage_version(spark, base_dir, "Production").first()
-    if row is None:
-        raise RuntimeError("no Production version to score with")
-    version = F.lit(str(row["version"]))
+    number, bundle = production_model(spark, base_dir, out_dir)
+    version = F.lit(str(number))
     log_path = os.path.join(out_dir, "inference_log")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
