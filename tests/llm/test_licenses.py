@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import textwrap
@@ -55,7 +56,8 @@ def test_cosine_equals_brute_force(spark):
     vector = lambda counts: {term: n * idf(term) for term, n in counts.items()}
     dot = lambda a, b: sum(w * b.get(term, 0) for term, w in a.items())
     cosine = lambda a, b: dot(a, b) / math.sqrt(dot(a, a) * dot(b, b)) if a and b else 0.0
-    found = {r.notice: r for r in match_notices(spark.createDataFrame([(n,) for n in notices], "notice string"), 0.01).collect()}
+    by_key = {hashlib.md5(n.encode()).digest(): n for n in notices}
+    found = {by_key[bytes(r.notice_key)]: r for r in match_notices(spark.createDataFrame([(n,) for n in notices], "notice string"), 0.01).collect()}
     assert found.keys() == set(notices) - {""}
     for notice, row in found.items():
         best = max(cosine(vector(terms(notice)), vector(t)) for _, t in known)
@@ -64,5 +66,5 @@ def test_cosine_equals_brute_force(spark):
 
 def test_every_template_matches_its_own_license(spark):
     notices = spark.createDataFrame([(f"{text}.",) for _, text in TEMPLATES], "notice string")
-    found = {r.notice: r.license for r in match_notices(notices).collect()}
-    assert found == {f"{text}.": license for license, text in TEMPLATES}
+    found = {bytes(r.notice_key): r.license for r in match_notices(notices).collect()}
+    assert found == {hashlib.md5(f"{text}.".encode()).digest(): license for license, text in TEMPLATES}

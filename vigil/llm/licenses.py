@@ -90,6 +90,10 @@ def _terms(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
+def _key(notice: Column | str) -> Column:
+    return F.unhex(F.md5(notice))
+
+
 def _weights(rows: DataFrame, key: str, idf: DataFrame, unseen: float) -> DataFrame:
     """``key``, ``term`` and the TF-IDF weight, scaled so that each key's vector has length 1."""
     terms = rows.select(key, F.explode(_terms("notice")).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
@@ -99,9 +103,10 @@ def _weights(rows: DataFrame, key: str, idf: DataFrame, unseen: float) -> DataFr
 
 
 def match_notices(notices: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """``notice``, ``license`` and ``cosine`` of each distinct notice that resembles a template.
+    """``notice_key``, ``license`` and ``cosine`` of each distinct ``notice`` that resembles a template.
 
-    Of equally similar templates the first identifier by name is taken.
+    Terms carry the notice's short key, never its text, which may be as long as a document. Of equally
+    similar templates the first identifier by name is taken.
     """
     spark = notices.sparkSession
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, notice string")
@@ -110,12 +115,12 @@ def match_notices(notices: DataFrame, similar: float = SIMILAR) -> DataFrame:
         (F.log((F.lit(n) + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     unseen = 1 + math.log(n + 1)
     known = _weights(templates, "template", idf, unseen).withColumnRenamed("w", "v")
-    own = _weights(notices.select("notice").distinct(), "notice", idf, unseen)
-    cosine = (own.join(F.broadcast(known), "term").groupBy("notice", "template")  # the templates: a few hundred terms
+    own = _weights(notices.select("notice").distinct().withColumn("notice_key", _key("notice")), "notice_key", idf, unseen)
+    cosine = (own.join(F.broadcast(known), "term").groupBy("notice_key", "template")  # the templates: a few hundred terms
               .agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).where(F.col("cosine") >= similar)
               .join(F.broadcast(templates.select("template", "license")), "template"))
-    return cosine.groupBy("notice").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best")).select(
-        "notice", "best.license", (-F.col("best.c")).alias("cosine"))
+    return cosine.groupBy("notice_key").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best")).select(
+        "notice_key", "best.license", (-F.col("best.c")).alias("cosine"))
 
 
 def _above(path: Column) -> Column:
@@ -141,9 +146,10 @@ def licenses(docs: DataFrame) -> DataFrame:
     whole = F.array_join("paragraphs", "\n")
     spoken = stored(said.select("doc_id", "path", "words", F.explode(F.array_distinct(
         F.concat("lines", "paragraphs", F.array(whole)))).alias("notice")), "notices")
-    own = (spoken.join(match_notices(spoken), "notice").groupBy("doc_id").agg(
+    keyed = spoken.select("doc_id", "path", "words", _key("notice").alias("notice_key"), size(F.col("notice")).alias("said"))
+    own = (keyed.join(match_notices(spoken), "notice_key").groupBy("doc_id").agg(
         F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"), F.min("path").alias("path"),
-        F.max(size(F.col("notice"))).alias("said"), F.min("words").alias("words")))
+        F.max("said").alias("said"), F.min("words").alias("words")))
     own = stored(own.select(F.col("doc_id").alias("of"), "path", "best.license", (-F.col("best.c")).alias("cosine"),
                             ((2 * F.col("said") >= F.col("words")) | F.coalesce(F.col("path").rlike(_FILE), F.lit(False))
                              ).alias("is_file")), "own-licenses")
