@@ -1,4 +1,4 @@
-"""The MLlib classifier: probabilities, consistency of classes, batch independence and laws."""
+"""The classifier: probabilities, consistency of classes, batch independence and laws."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 The package covers the whole life of one model on Spark DataFrames: ingesting and
 validating a labelled table, cleaning and splitting features, training and scoring
-with MLlib, comparing candidate and production versions, logging and summarising
+boosted trees, comparing candidate and production versions, logging and summarising
 serving traffic, and measuring distribution drift of live inferences against the
 training sample. Every operator is a plain ``DataFrame -> DataFrame`` function so
 batch jobs, per-version reports and streaming micro-batches share one code path.

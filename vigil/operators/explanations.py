@@ -15,11 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.modeling import VECTOR, ModelBundle, design_matrix
+from vigil.operators.modeling import ModelBundle, design_matrix, probabilities
 
 
 @dataclass
@@ -46,33 +45,29 @@ def leaf_gains(shares: np.ndarray) -> np.ndarray:
     return reached.astype(float) @ (others[:, None] * joined)
 
 
-def leaf_tables(spark: SparkSession, path: str, weights: list[float]) -> list[LeafTable]:
+def leaf_tables(spark: SparkSession, path: str) -> list[LeafTable]:
     """The leaves of the boosted trees saved at ``path``, valued in log-odds.
 
     Only the model's nodes reach the driver; their number is set by its rounds and depth.
     """
-    nodes = spark.read.parquet(os.path.join(path, "model", "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
-        "nodeData.rightChild", F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("cut"))
-    tree: dict[tuple[int, int], object] = {(n.treeID, n.id): n for n in nodes.collect()}
+    tree = {(n.tree, n.node): n for n in spark.read.parquet(os.path.join(path, "model")).collect()}
     leaves = []
 
     def descend(at: tuple[int, int], path: dict[int, tuple[float, float, float]]) -> None:
         node = tree[at]
-        if node.leftChild < 0:
-            value = 2 * weights[at[0]] * node.prediction
+        if node.feature is None:
             low, high, share = np.array(list(path.values())).reshape(-1, 3).T
-            leaves.append(LeafTable(np.array(list(path), int), low, high, value * leaf_gains(share), value * share.prod()))
+            leaves.append(LeafTable(np.array(list(path), int), low, high, node.value * leaf_gains(share),
+                                    node.value * share.prod()))
             return
-        left, right = (at[0], node.leftChild), (at[0], node.rightChild)
-        rows = tree[left].rawCount + tree[right].rawCount
+        left, right = (at[0], 2 * at[1]), (at[0], 2 * at[1] + 1)
         low, high, share = path.get(node.feature, (-math.inf, math.inf, 1.0))
-        descend(left, path | {node.feature: (low, min(high, node.cut), share * tree[left].rawCount / rows)})
-        descend(right, path | {node.feature: (max(low, node.cut), high, share * tree[right].rawCount / rows)})
+        descend(left, path | {node.feature: (low, min(high, node.cut), share * tree[left].rows / node.rows)})
+        descend(right, path | {node.feature: (max(low, node.cut), high, share * tree[right].rows / node.rows)})
 
-    for i in range(len(weights)):
-        descend((i, 0), {})
+    for at in sorted(tree):
+        if at[1] == 1:
+            descend(at, {})
     return leaves
 
 
@@ -93,7 +88,7 @@ def explain(bundle: ModelBundle, path: str, rows: DataFrame) -> DataFrame:
     probability. Rank 1 has the largest absolute contribution; ties follow the names. Repeated ids are
     explained once for each row.
     """
-    leaves = leaf_tables(rows.sparkSession, path, bundle.model.treeWeights)
+    leaves = leaf_tables(rows.sparkSession, path)
     base = float(sum(leaf.base for leaf in leaves))
     names = sorted(bundle.spec.features)
     by_name = [bundle.spec.features.index(n) for n in names]
@@ -108,6 +103,7 @@ def explain(bundle: ModelBundle, path: str, rows: DataFrame) -> DataFrame:
                                   rank=rank.ravel().astype(np.int32), base=base)[
                     ["id", "feature", "contribution", "rank", "base", "probability"]]
 
-    scored = bundle.model.transform(design_matrix(rows, bundle.codes, bundle.spec, keep=("id",)))
-    return scored.select("id", vector_to_array(VECTOR).alias("x"), vector_to_array("probability")[1].alias("probability")) \
+    matrix = design_matrix(rows, bundle.codes, bundle.spec, keep=("id",))
+    return matrix.select("id", F.array(*(F.col(c).cast("double") for c in bundle.spec.features)).alias("x"),
+                         probabilities(bundle)[0].alias("probability")) \
         .mapInPandas(run, "id long, feature string, contribution double, rank int, base double, probability double")
