@@ -59,6 +59,14 @@ def test_blocks_do_not_change_the_trees(spark, drawn, monkeypatch):
     assert [n[4] for n in parts] == pytest.approx([n[4] for n in whole])
 
 
+def test_few_rows_take_few_jobs(spark, drawn):
+    context = spark.sparkContext
+    context.setJobGroup("few rows", "all trees in one task")
+    nodes = grown(spark, drawn, rounds=30)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len({n[0] for n in nodes}) == 30 and len(context.statusTracker().getJobIdsForGroup("few rows")) < 30
+
+
 def test_one_label_and_no_rows(spark):
     one = grown(spark, [(i, 0, 1) for i in range(50)])
     assert all(n[2] is None for n in one) and one[0][4] == 2.0
