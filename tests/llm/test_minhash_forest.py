@@ -6,7 +6,7 @@ import random
 import re
 
 from vigil.llm.components import components
-from vigil.llm.minhash_forest import near_duplicates, perhaps_in
+from vigil.llm.minhash_forest import ORDERS, candidates, near_duplicates, perhaps_in, signatures
 
 
 def word_shingles(text):
@@ -77,6 +77,16 @@ def test_separately_edited_copies_join_their_original(spark):
     assert [r.doc_id for r in found if r.kept] == [4000]
 
 
+def test_few_pairs_join_a_large_group(spark):
+    rng = random.Random(7)
+    passage = [f"w{i}" for i in range(300)]
+    rows = [(d, " ".join([*passage, *(f"own{d}-{i}" for i in range(rng.choice([1, 40])))])) for d in range(600)]
+    pairs = candidates(signatures(spark.createDataFrame(rows, "doc_id long, text string"))).cache()
+    joining = pairs.where("joins")
+    assert joining.count() <= ORDERS * len(rows) and joining.count() < 0.6 * pairs.count()
+    assert sorted(components(joining).collect()) == sorted(components(pairs).collect())
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -89,6 +89,9 @@ def signatures(docs: DataFrame) -> DataFrame:
 def candidates(signed: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` that stand close in some order, with the number of agreeing hashes.
 
+    Pairs without ``joins`` connect nothing new: candidates lead from one document to the other over those
+    that stand between them. So a document has at most one pair that joins for each order and side, but
+    where neighbours differ too much.
     The few neighbours that a partition's end parts in one order meet in the others.
     """
     step = 4 * HASHES // ORDERS
@@ -105,6 +108,8 @@ def candidates(signed: DataFrame) -> DataFrame:
             key = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, HASHES)
             if before:
                 turn, key, doc = (np.concatenate(x) for x in zip(before, (turn, key, doc)))
+            alike = (turn[1:] == turn[:-1]) & (key[1:, 0] == key[:-1, 0]) & ((key[1:] == key[:-1]).sum(axis=1) >= LEAST_AGREEING)
+            chain = np.concatenate([[0], np.cumsum(~alike)])
             out = []
             fresh = len(before[0]) if before else 0
             for gap in range(1, NEIGHBOURS + 1):
@@ -112,15 +117,16 @@ def candidates(signed: DataFrame) -> DataFrame:
                 at = at[(turn[at] == turn[at + gap]) & (key[at, 0] == key[at + gap, 0])]
                 agree = (key[at] == key[at + gap]).sum(axis=1)
                 near = agree >= LEAST_AGREEING
-                out.append((doc[at][near], doc[at + gap][near], agree[near]))
-            x, y, agree = (np.concatenate(c) for c in zip(*out))
+                joins = (chain[at] != chain[at + gap]) | (gap == 1)
+                out.append((doc[at][near], doc[at + gap][near], agree[near], joins[near]))
+            x, y, agree, joins = (np.concatenate(c) for c in zip(*out))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(agree.astype(np.int32))],
-                names=["a", "b", "agree"])
+                [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(agree.astype(np.int32)),
+                 pa.array(joins)], names=["a", "b", "agree", "joins"])
             before = tuple(c[-NEIGHBOURS:] for c in (turn, key, doc))
 
-    return (rows.sortWithinPartitions(*order).mapInArrow(run, "a long, b long, agree int")
-            .where("a < b").groupBy("a", "b").agg(F.max("agree").alias("agree")))
+    return (rows.sortWithinPartitions(*order).mapInArrow(run, "a long, b long, agree int, joins boolean")
+            .where("a < b").groupBy("a", "b").agg(F.max("agree").alias("agree"), F.bool_or("joins").alias("joins")))
 
 
 def perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def links_in_regions(pairs: DataFrame, joined: DataFrame, signed: DataFrame, tex
     Regions that are one group already are left out. Large ones are cut into blocks, and each two
     blocks meet in a tile of their own, so no task holds more than about two blocks.
     """
-    members = stored(components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("region")).join(
+    members = stored(components(pairs.where("joins")).select(F.col("node").alias("doc_id"), F.col("component").alias("region")).join(
         joined.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left").withColumn(
         "group", F.coalesce("group", "doc_id")), "regions")
     open_regions = members.groupBy("region").agg(
