@@ -67,3 +67,9 @@ def test_first_delivery_keeps_earliest(spark):
                                "request_id string, received_at timestamp, endpoint string, body string")
     got = {r.request_id: r.received_at for r in requests.first_delivery(df).collect()}
     assert got["r1"].replace(tzinfo=None) == T0.replace(tzinfo=None)
+
+
+def test_filters_do_not_parse_bodies_again(spark):
+    plan = requests.validate_requests(frame(spark)).where("accepted")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant_get" in line for line in filters)

@@ -45,15 +45,15 @@ def parsed_fields(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_obj`` (body is a JSON object) and per field ``f``, ``f__absent``, ``f__bad``."""
     # JSON objects may repeat a key; the last value counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v = F.try_parse_json(F.col(body))
-    staged = requests.withColumn("_v", v)
+    staged = requests.withColumn("_v", F.try_parse_json(F.col(body)))
     cols = {"_obj": F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))}
     for f in REQUEST_FIELDS:
         value, absent, bad = _parse_field(F.col("_v"), f)
         cols[f] = value
         cols[f"{f}__absent"] = absent
         cols[f"{f}__bad"] = bad
-    return staged.withColumns(cols).drop("_v")
+    # Filters don't move below a generator, where they would parse the body anew for each use of a field.
+    return staged.withColumns(cols).select(*requests.columns, F.inline(F.array(F.struct(*cols))))
 
 
 def with_defaults(df: DataFrame) -> DataFrame:

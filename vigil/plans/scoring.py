@@ -65,9 +65,10 @@ def accepted_requests(spark: SparkSession, base_dir: str, endpoint: str | None =
 
 def score_requests(bundle: modeling.ModelBundle, rows: DataFrame, version: F.Column) -> DataFrame:
     """Score parsed request rows: probability to 4 places, class at 0.5 unrounded, label text."""
-    scored = modeling.score(bundle, rows, keep=("request_id",))
-    out = rows.join(scored, "request_id")
-    return out.select(
+    # The fields as parsed travel beside the cleaned ones, so they needn't be joined again.
+    named = rows.where(F.col("request_id").isNotNull()).withColumn("_request", F.struct(*rows.columns))
+    scored = modeling.score(bundle, named, keep=("_request",))
+    return scored.select("_request.*", "probability", "prediction").select(
         "request_id", F.col("received_at").alias("timestamp"), *CENSUS.monitored, "prediction",
         F.round("probability", 4).alias("prediction_proba"), version.alias("model_version"),
         F.when(F.col("prediction") == 1, ">50K").otherwise("<=50K").alias("income_label"))
