@@ -85,3 +85,15 @@ def test_losses_of_all_rounds_take_one_pass(spark, sf0001):
     scored = modeling.score(bundle, test, keep=("income",)).collect()
     loss = -sum(math.log(r.probability if r.income else 1 - r.probability) for r in scored) / len(scored)
     assert losses[-1][1] == pytest.approx(loss)
+
+
+def test_rows_reach_the_leaf_that_a_walk_finds(monkeypatch):
+    monkeypatch.setattr(boosting, "COMPARED_NODES", 4)  # two ways to find a row's side, above and below
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 9, (5, 400))
+    levels = [(rng.integers(0, 5, 1 << i), rng.integers(0, 9, 1 << i)) for i in range(5)]
+    for row, place in enumerate(boosting.leaf_places(x, levels)):
+        at = 0
+        for feature, cut in levels:
+            at = 2 * at + int(x[feature[at], row] > cut[at])
+        assert at == place
