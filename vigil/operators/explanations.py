@@ -73,12 +73,15 @@ def leaf_tables(spark: SparkSession, path: str) -> list[LeafTable]:
 
 def contributions(leaves: list[LeafTable], x: np.ndarray) -> np.ndarray:
     """Shapley values of every row (first axis) and feature of ``x``."""
-    found = np.zeros(x.shape)
+    values = np.ascontiguousarray(x.T)
+    found = np.zeros(values.shape)
     for leaf in leaves:
-        own = x[:, leaf.features]
-        case = ((own > leaf.low) & (own <= leaf.high)) @ (1 << np.arange(len(leaf.features)))
-        found[:, leaf.features] += leaf.gains[case]
-    return found
+        case = np.zeros(len(x), np.intp)
+        for i, feature in enumerate(leaf.features):
+            case += ((values[feature] > leaf.low[i]) & (values[feature] <= leaf.high[i])) * (1 << i)
+        for feature, gains in zip(leaf.features, leaf.gains.T):
+            found[feature] += gains.take(case)
+    return found.T
 
 
 def explain(bundle: ModelBundle, path: str, rows: DataFrame) -> DataFrame:
