@@ -91,6 +91,20 @@ def test_replaying_a_model_against_itself_changes_nothing(spark, sf001, bundle):
             assert found[0, 1].predictions == found[1, 0].predictions == 0
 
 
+def test_replaying_reads_each_row_once(spark, sf0001):
+    model = modeling.fit(model_jobs.splits(spark, sf0001)[0], params=SMALL)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    log = production_log(spark, sf0001).select("id", "age", "education", "capital_gain").checkpoint()
+    found = scoring.replay(log.mapInPandas(counted, log.schema), model, model).agg(F.sum("predictions")).first()
+    assert found[0] == read.value == log.count()
+
+
 def test_retraining_follows_drift_only(spark, sf001, monkeypatch):
     fits = []
 

@@ -181,11 +181,16 @@ def shadow_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay(rows: DataFrame, production: modeling.ModelBundle, candidate: modeling.ModelBundle) -> DataFrame:
     """How many rows (unique ``id``) fall in each pair of classes of two models; four rows, empty pairs included."""
-    old, new = (modeling.score(model, rows).select("id", F.col("probability").alias(f"{name}_probability"),
-                                                   F.col("prediction").alias(f"{name}_prediction"))
-                for name, model in (("production", production), ("candidate", candidate)))
+    scored = rows.where(F.col("id").isNotNull()).select(F.struct(*rows.columns).alias("_row"), *rows.columns)
+    kept = ["_row"]
+    for name, model in (("production", production), ("candidate", candidate)):
+        # The row travels along with its scores, so the two models' scores needn't be joined.
+        scored = modeling.score(model, scored, keep=tuple(kept)).withColumnsRenamed(
+            {c: f"{name}_{c}" for c in ("probability", "prediction")})
+        kept += [f"{name}_probability", f"{name}_prediction"]
+        scored = scored.select("_row.*", *kept)
     pair = ["production_prediction", "candidate_prediction"]
-    counts = old.join(new, "id").groupBy(*pair).agg(
+    counts = scored.groupBy(*pair).agg(
         F.count("*").alias("n"), F.avg(F.col("candidate_probability") - F.col("production_probability")).alias("mean_change"))
     counts = counts.checkpoint(eager=True)
     either = F.array(F.lit(0), F.lit(1))
