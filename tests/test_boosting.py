@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from vigil.operators import boosting, modeling
@@ -97,3 +98,12 @@ def test_rows_reach_the_leaf_that_a_walk_finds(monkeypatch):
         for feature, cut in levels:
             at = 2 * at + int(x[feature[at], row] > cut[at])
         assert at == place
+
+
+def test_small_batches_are_scored_together(monkeypatch):
+    monkeypatch.setattr(boosting, "SCORED_ROWS", 10)
+    rows = pd.DataFrame({"a": range(43)})
+    found = list(boosting.in_large_batches(rows[i:i + 4] for i in range(0, 43, 4)))
+    assert [len(batch) for batch in found] == [12, 12, 12, 7]
+    assert pd.concat(found)["a"].tolist() == list(range(43))
+    assert not list(boosting.in_large_batches(iter([])))

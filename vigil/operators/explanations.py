@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.modeling import ModelBundle, design_matrix, probabilities
+from vigil.operators.modeling import ModelBundle, design_matrix, probability
 
 
 @dataclass
@@ -108,5 +108,5 @@ def explain(bundle: ModelBundle, path: str, rows: DataFrame) -> DataFrame:
 
     matrix = design_matrix(rows, bundle.codes, bundle.spec, keep=("id",))
     return matrix.select("id", F.array(*(F.col(c).cast("double") for c in bundle.spec.features)).alias("x"),
-                         probabilities(bundle)[0].alias("probability")) \
+                         probability(bundle).alias("probability")) \
         .mapInPandas(run, "id long, feature string, contribution double, rank int, base double, probability double")
