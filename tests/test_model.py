@@ -105,6 +105,19 @@ def test_replaying_reads_each_row_once(spark, sf0001):
     assert found[0] == read.value == log.count()
 
 
+@pytest.mark.parametrize("job", ["log_loss_by_round", "evaluate_by_group", "train_income_model"])
+def test_new_models_and_their_evaluation_share_one_split(spark, sf0001, monkeypatch, job):
+    made, splits = [], model_jobs.splits
+
+    def counted(*args):
+        made.append(args)
+        return splits(*args)
+
+    monkeypatch.setattr(model_jobs, "splits", counted)
+    monkeypatch.setattr(model_jobs, "_saved_or_fitted", lambda _, path, rows: modeling.fit(rows(), params=SMALL))
+    assert getattr(model_jobs, job)(spark, sf0001).count() and len(made) == 1
+
+
 def test_retraining_follows_drift_only(spark, sf001, monkeypatch):
     fits = []
 
